@@ -72,7 +72,7 @@ def first_match(c: str | Column, pattern: str) -> Column:
 
 def first_number(c: str | Column, default: float | None = 8.0) -> Column:
     """First unsigned decimal number in the text as a double, ``default`` if none."""
-    found = F.try_cast(first_match(c, NUMBER_PATTERN), "double")
+    found = first_match(c, NUMBER_PATTERN).try_cast("double")
     return found if default is None else F.coalesce(found, F.lit(float(default)))
 
 

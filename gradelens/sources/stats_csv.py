@@ -26,7 +26,7 @@ def write_stats_csv(stats: DataFrame, path: str) -> None:
 
 def _numeric(c, pattern: str, to: str):
     text = F.regexp_extract(c, rf"(?i)^{_WS}*({pattern}){_WS}*\z", 1)
-    return F.try_cast(F.nullif(text, F.lit("")), to)
+    return F.nullif(text, F.lit("")).try_cast(to)
 
 
 def read_stats_table(spark: SparkSession, path: str) -> DataFrame:
