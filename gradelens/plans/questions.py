@@ -1 +1,61 @@
-"""placeholder"""
+"""Question jobs over a data directory: each reads ``questions`` (and, where named,
+``grade_sheets`` or ``intent_labels``) and returns the job's DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gradelens.operators import answers as A
+from gradelens.operators import grades as G
+from gradelens.operators import questions as Q
+from gradelens.sources.tables import GRADE_SHEETS, INTENT_LABELS, QUESTIONS, load_table
+
+
+def questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, QUESTIONS)
+
+
+def extract_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.extract_mentions(questions(spark, data_dir))
+
+
+def label_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.label_questions(questions(spark, data_dir))
+
+
+def label_questions_planner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.label_questions_planner(questions(spark, data_dir))
+
+
+def resolve_course_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalogue = G.course_catalogue(load_table(spark, data_dir, GRADE_SHEETS))
+    return Q.resolve_course_codes(questions(spark, data_dir), catalogue)
+
+
+def course_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    stats = G.course_stats(load_table(spark, data_dir, GRADE_SHEETS))
+    return Q.course_lookup(questions(spark, data_dir), stats)
+
+
+def course_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    stats = G.course_stats(load_table(spark, data_dir, GRADE_SHEETS))
+    return Q.course_search(questions(spark, data_dir), stats)
+
+
+def grade_distribution_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.grade_distribution_substring(questions(spark, data_dir), load_table(spark, data_dir, GRADE_SHEETS))
+
+
+def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets = load_table(spark, data_dir, GRADE_SHEETS)
+    return A.answer_questions(questions(spark, data_dir), G.course_stats(sheets), sheets)
+
+
+def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.classify_questions(questions(spark, data_dir), load_table(spark, data_dir, INTENT_LABELS))
+
+
+def answer_question_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets = load_table(spark, data_dir, GRADE_SHEETS)
+    return A.answer_question_log(questions(spark, data_dir), G.course_stats(sheets), sheets,
+                                 load_table(spark, data_dir, INTENT_LABELS))
