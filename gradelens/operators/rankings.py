@@ -20,8 +20,10 @@ SUBJECT_CODE_WORDS: tuple[str, ...] = ("AI", "ML", "CS", "EE")
 # Substrings of a course title that mark an AI-related subject.
 SUBJECT_TITLE_WORDS: tuple[str, ...] = ("AI", "ML", "Machine Learning", "Deep Learning", "Data Science")
 
-STATS_ORDER = (F.col("avg_grade").desc_nulls_last(), order_key("course_code").asc(),
-               order_key("prof_name").asc())
+def stats_order() -> list[Column]:
+    """Average grade descending with NULLs last, then code and professor in code-point order."""
+    return [F.col("avg_grade").desc_nulls_last(), order_key("course_code").asc(),
+            order_key("prof_name").asc()]
 
 
 def _any_substring_ci(c: Column, words: Sequence[str]) -> Column:
@@ -41,7 +43,7 @@ def ranked(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank
 
 def top_courses(stats: DataFrame, k: int = 10) -> DataFrame:
     """The k (course, professor) rows with the highest average grade."""
-    return ranked(stats, STATS_ORDER, k).select("rank", "course_code", "prof_name", "avg_grade", "samples")
+    return ranked(stats, stats_order(), k).select("rank", "course_code", "prof_name", "avg_grade", "samples")
 
 
 def courses_above(stats: DataFrame, threshold: float = 8.0, k: int = 10) -> DataFrame:
@@ -77,5 +79,5 @@ def subject_by_title(stats: DataFrame, sheets: DataFrame, k: int = 10,
     keyed = stats.withColumn("code", compact_code("course_code"))
     joined = keyed.join(titles, "code", "left").drop("code")
     kept = joined.where(_any_substring_ci(F.col("course_title"), words))
-    return (ranked(kept, STATS_ORDER, k)
+    return (ranked(kept, stats_order(), k)
             .select("rank", "course_code", "prof_name", "avg_grade", "samples", "course_title"))
