@@ -106,18 +106,18 @@ def course_catalogue(sheets: DataFrame, code_col: str = "course_code") -> DataFr
             .distinct())
 
 
-def first_offering(sheets: DataFrame) -> DataFrame:
-    """The sheet with the smallest id of each compact course code.
+def first_offering(sheets: DataFrame,
+                   fields: Sequence[str] = ("course_title", "prof_name", "semester", "year")) -> DataFrame:
+    """The sheet with the smallest id of each compact course code, with ``fields`` of it.
 
     A min over a struct led by the id is an ordinary aggregate, so it is combined
     map-side before the shuffle even for a course that owns most sheets.
     """
-    first = F.min(F.struct("id", "course_title", "prof_name", "semester", "year"))
-    return (sheets.select(compact_code("course_code").alias("course_code"),
-                          "id", "course_title", "prof_name", "semester", "year")
+    first = F.min(F.struct("id", *fields))
+    return (sheets.select(compact_code("course_code").alias("course_code"), "id", *fields)
             .where(F.col("course_code").isNotNull() & (F.col("course_code") != ""))
             .groupBy("course_code").agg(first.alias("f"))
-            .select("course_code", "f.id", "f.course_title", "f.prof_name", "f.semester", "f.year"))
+            .select("course_code", "f.id", *[f"f.{c}" for c in fields]))
 
 
 def grade_from_stats(stats: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ SUBJECT_CODE_WORDS: tuple[str, ...] = ("AI", "ML", "CS", "EE")
 # Substrings of a course title that mark an AI-related subject.
 SUBJECT_TITLE_WORDS: tuple[str, ...] = ("AI", "ML", "Machine Learning", "Deep Learning", "Data Science")
 
+
 def stats_order() -> list[Column]:
     """Average grade descending with NULLs last, then code and professor in code-point order."""
     return [F.col("avg_grade").desc_nulls_last(), order_key("course_code").asc(),
@@ -75,7 +76,7 @@ def subject_by_code(stats: DataFrame, k: int = 10,
 def subject_by_title(stats: DataFrame, sheets: DataFrame, k: int = 10,
                      words: Sequence[str] = SUBJECT_TITLE_WORDS) -> DataFrame:
     """Best k rows whose course title (of the code's first sheet) names an AI subject."""
-    titles = first_offering(sheets).select(F.col("course_code").alias("code"), "course_title")
+    titles = first_offering(sheets, ["course_title"]).select(F.col("course_code").alias("code"), "course_title")
     keyed = stats.withColumn("code", compact_code("course_code"))
     joined = keyed.join(titles, "code", "left").drop("code")
     kept = joined.where(_any_substring_ci(F.col("course_title"), words))

@@ -189,6 +189,11 @@ def sentiment_split(reviews: DataFrame, seed: int = 42, test_fraction: float = 0
     return expand_copies(split).select("id", "review", "label", "split")
 
 
+def sentiment_dataset(reviews: DataFrame) -> DataFrame:
+    """Written reviews with their train label: (review, label)."""
+    return star_labels_per_row(nonblank_reviews(reviews)).select("review", "label")
+
+
 def star_labels_per_row(reviews: DataFrame, star_col: str = "overall_star") -> DataFrame:
     """Each row with its ``label``: the train label of its star."""
     value = star_value(star_col)
