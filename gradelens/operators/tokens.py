@@ -39,17 +39,26 @@ class HashedWordTokenizer:
         self.special = dict(special)
         self.eos_text = eos_text
 
-    def ids(self, text: Column) -> Column:
+    def pieces(self, text: Column) -> Column:
+        """Whitespace-separated words, with special tokens split out as their own pieces."""
         specials = "|".join(re.escape(k) for k in self.special)
-        # Split at white space and around special tokens, so '...</s>' yields '</s>'.
         splitter = f"{WHITE_SPACE_CLASS}+|(?=(?:{specials}))|(?<=(?:{specials}))"
-        words = F.filter(F.split(F.coalesce(text, F.lit("")), splitter), lambda w: F.length(w) > 0)
+        return F.filter(F.split(F.coalesce(text, F.lit("")), splitter), lambda w: F.length(w) > 0)
+
+    def ids(self, text: Column, limit: int | None = None) -> Column:
+        """Token ids of the text; with ``limit``, of its first ``limit`` pieces only."""
+        words = self.pieces(text)
+        if limit is not None:
+            words = F.slice(words, 1, limit)
         table = F.create_map(*[x for k, v in self.special.items() for x in (F.lit(k), F.lit(v))])
         first = len(self.special)
         return F.transform(words, lambda w: F.coalesce(
             F.element_at(table, w),
             (F.pmod(F.xxhash64(w), F.lit(self.vocab_size - first)) + first).cast("int")).cast("int"))
 
+    def count(self, text: Column) -> Column:
+        return F.size(self.pieces(text))
+
 
 class BatchTokenizer:
     """A caller's tokenizer: ``encode`` maps a list of texts to a list of id lists.
@@ -62,7 +71,7 @@ class BatchTokenizer:
         self.factory = factory
         self.eos_text = eos_text
 
-    def ids(self, text: Column) -> Column:
+    def ids(self, text: Column, limit: int | None = None) -> Column:
         factory = self.factory
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -71,13 +80,17 @@ class BatchTokenizer:
             for texts in batches:
                 yield pd.Series([list(map(int, x)) for x in fn(texts.fillna("").tolist())])
 
-        return encode(text)
+        out = encode(text)
+        return out if limit is None else F.slice(out, 1, limit)
+
+    def count(self, text: Column) -> Column:
+        return F.size(self.ids(text))
 
 
 def padded_tokens(df: DataFrame, text_col: str, tokenizer=None, max_length: int = 256) -> DataFrame:
     """Add ``input_ids`` (start, tokens, end, padding to ``max_length``) and ``attention_mask``."""
     tok = tokenizer or HashedWordTokenizer()
-    body = F.slice(tok.ids(F.col(text_col)), 1, max_length - 2)
+    body = F.slice(tok.ids(F.col(text_col), max_length - 2), 1, max_length - 2)
     ids = F.concat(F.array(F.lit(START_ID)), body, F.array(F.lit(END_ID)))
     gap = F.lit(max_length) - F.size("_ids")
     return (df.withColumn("_ids", ids)
@@ -98,8 +111,8 @@ def causal_tokens(df: DataFrame, prompt_col: str = "prompt", response_col: str =
     tok = tokenizer or HashedWordTokenizer()
     full = F.concat(F.coalesce(F.col(prompt_col), F.lit("")), F.lit("\n"),
                     F.coalesce(F.col(response_col), F.lit("")), F.lit(tok.eos_text))
-    ids = F.slice(tok.ids(full), 1, max_length)
-    prompt_len = F.least(F.size(tok.ids(F.col(prompt_col))), F.lit(max_length))
+    ids = F.slice(tok.ids(full, max_length), 1, max_length)
+    prompt_len = F.least(tok.count(F.col(prompt_col)), F.lit(max_length))
     return (df.withColumn("input_ids", ids).withColumn("_p", prompt_len)
             .withColumn("labels", F.transform("input_ids", lambda x, i: F.when(i < F.col("_p"), F.lit(IGNORE_INDEX))
                                               .otherwise(x)))

@@ -46,10 +46,14 @@ def test_causal_mask(spark):
     class Fixed:
         eos_text = "</s>"
 
-        def ids(self, text):
+        def ids(self, text, limit=None):
             table = F.create_map(F.lit("p"), F.array(F.lit(5), F.lit(6)),
                                  F.lit("p\nr</s>"), F.array(*[F.lit(x) for x in (5, 6, 7, 8, 2)]))
-            return F.element_at(table, text)
+            out = F.element_at(table, text)
+            return out if limit is None else F.slice(out, 1, limit)
+
+        def count(self, text):
+            return F.size(self.ids(text))
 
     df = spark.createDataFrame([("p", "r")], "prompt string, response string")
     got = K.causal_tokens(df, tokenizer=Fixed()).first()
