@@ -28,7 +28,7 @@ from gradelens.functions.numbers import (
     round_binary,
     usable_count,
 )
-from gradelens.functions.text import WHITE_SPACE_CLASS, compact_code, strip_ws, trimmed_code, upper_code
+from gradelens.functions.text import compact_code, strip_ws, trimmed_code, upper_code
 
 CODE_MODES = {"compact": compact_code, "trim": trimmed_code, "upper": upper_code}
 
@@ -199,7 +199,7 @@ def validate_grade_sheets(sheets: DataFrame, columns: Mapping[str, str] = GRADE_
 
 
 __all__ = [
-    "CHART_ORDER", "WHITE_SPACE_CLASS", "course_avg_grade", "course_catalogue", "course_stats",
+    "CHART_ORDER", "course_avg_grade", "course_catalogue", "course_stats",
     "first_offering", "grade_distribution", "grade_from_stats", "grade_share", "normalize_codes",
     "offering_gpa", "require_columns", "validate_grade_sheets",
 ]
