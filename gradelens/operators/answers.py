@@ -7,7 +7,7 @@ questions (a proven size bound), and each question picks its rows locally.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +98,9 @@ def tokens(text: Column, synonyms: Mapping[str, Sequence[str]] = CLASSIFIER_SYNO
     return F.array_distinct(stem)
 
 
-def classify_questions(questions: DataFrame, intent_labels: DataFrame) -> DataFrame:
+def classify_questions(questions: DataFrame, intent_labels: DataFrame,
+                       make_scorer: Callable[[], Callable[[list[str], list[str]], Sequence[Sequence[float]]]]
+                       | None = None) -> DataFrame:
     """Best-matching intent label for every question, always choosing one.
 
     The built-in score is the number of shared words between the question and the
@@ -106,6 +108,11 @@ def classify_questions(questions: DataFrame, intent_labels: DataFrame) -> DataFr
     with the shorter description, then the label name. The label table is a small
     parameter list (checked to hold at most ``MAX_LABELS`` rows) compiled into the
     expression, so questions are scored row by row without a join.
+
+    ``make_scorer`` plugs in a caller's model (for example a zero-shot classifier):
+    called once per task, it returns a function from (texts, descriptions) to a
+    score matrix, applied to Arrow batches; the best-scoring label wins, ties to the
+    first label by name. ``score`` is then the model's score.
     """
     label_rows = (intent_labels.select("label", tokens(F.col("description")).alias("t"))
                   .orderBy("label").limit(MAX_LABELS + 1).collect())
@@ -114,6 +121,9 @@ def classify_questions(questions: DataFrame, intent_labels: DataFrame) -> DataFr
     if len(label_rows) > MAX_LABELS:
         raise ValueError(f"intent_labels holds more than {MAX_LABELS} labels")
     qs = distinct_questions(questions.select("query_id", "query"))
+    if make_scorer is not None:
+        return _classify_with_model(qs, [(r["label"], d) for r, d in zip(
+            label_rows, _descriptions(intent_labels, [r["label"] for r in label_rows]))], make_scorer)
     qt = tokens(F.coalesce(F.col("query"), F.lit("")))
     scored = []
     for i, row in enumerate(label_rows):
@@ -126,6 +136,31 @@ def classify_questions(questions: DataFrame, intent_labels: DataFrame) -> DataFr
             .select("query_id", F.col("b.label").alias("label"), F.col("b.score").alias("score")))
 
 
+def _descriptions(intent_labels: DataFrame, labels: list[str]) -> list[str]:
+    text = {r["label"]: r["description"] for r in intent_labels.select("label", "description")
+            .where(F.col("label").isin(labels)).collect()}
+    return [text[label] for label in labels]
+
+
+def _classify_with_model(qs: DataFrame, labels: list[tuple[str, str]], make_scorer) -> DataFrame:
+    import numpy as np
+    import pandas as pd
+
+    names = [n for n, _ in labels]
+    descriptions = [d for _, d in labels]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        score = make_scorer()
+        for pdf in batches:
+            m = np.asarray(score(pdf["query"].fillna("").tolist(), descriptions), dtype=np.float64)
+            m = m.reshape(len(pdf), len(names))
+            idx = m.argmax(axis=1)
+            yield pd.DataFrame({"query_id": pdf["query_id"].to_numpy(), "label": [names[i] for i in idx],
+                                "score": m[np.arange(len(idx)), idx]})
+
+    return qs.mapInPandas(run, "query_id long, label string, score double")
+
+
 def answer_question_log(questions: DataFrame, stats: DataFrame, sheets: DataFrame,
                         intent_labels: DataFrame, k: int = 10, threshold: float = 8.0) -> DataFrame:
     """Answer every question as the live chat does.

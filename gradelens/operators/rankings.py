@@ -75,10 +75,18 @@ def subject_by_code(stats: DataFrame, k: int = 10,
 
 def subject_by_title(stats: DataFrame, sheets: DataFrame, k: int = 10,
                      words: Sequence[str] = SUBJECT_TITLE_WORDS) -> DataFrame:
-    """Best k rows whose course title (of the code's first sheet) names an AI subject."""
-    titles = first_offering(sheets, ["course_title"]).select(F.col("course_code").alias("code"), "course_title")
-    keyed = stats.withColumn("code", compact_code("course_code"))
-    joined = keyed.join(titles, "code", "left").drop("code")
+    """Best k rows whose course title names an AI subject.
+
+    The title is the stats table's own ``course_name`` when it has one, else that of
+    the code's first sheet.
+    """
+    if "course_name" in stats.columns:
+        joined = stats.withColumn("course_title", F.col("course_name")).drop("course_name")
+    else:
+        titles = first_offering(sheets, ["course_title"]).select(F.col("course_code").alias("code"),
+                                                                 "course_title")
+        keyed = stats.withColumn("code", compact_code("course_code"))
+        joined = keyed.join(titles, "code", "left").drop("code")
     kept = joined.where(_any_substring_ci(F.col("course_title"), words))
     return (ranked(kept, stats_order(), k)
             .select("rank", "course_code", "prof_name", "avg_grade", "samples", "course_title"))

@@ -89,3 +89,19 @@ def test_classifier_always_chooses(spark):
                                 (3, ts, "s", None)], QUESTION_SCHEMA)
     got = {r.query_id: r.label for r in A.classify_questions(qs, labels).collect()}
     assert got[1] == "professors_high_grades" and len(got) == 3
+
+
+def test_classifier_with_callers_model(spark):
+    import datetime
+
+    from gradelens.sources.tables import QUESTION_SCHEMA
+
+    labels = spark.createDataFrame([("a", "alpha"), ("b", "beta")], "label string, description string")
+    ts = datetime.datetime(2024, 1, 1)
+    qs = spark.createDataFrame([(1, ts, "s", "beta please"), (2, ts, "s", "nothing")], QUESTION_SCHEMA)
+
+    def make_scorer():  # a stand-in model: 1 when the description's word is in the text
+        return lambda texts, descs: [[float(d in t) for d in descs] for t in texts]
+
+    got = {r.query_id: r.label for r in A.classify_questions(qs, labels, make_scorer).collect()}
+    assert got == {1: "b", 2: "a"}
