@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from gradelens.functions.text import strip_ws
 from gradelens.operators.questions import (
     asked_code,
-    course_lookup,
-    course_search,
     distinct_questions,
-    grade_distribution_substring,
+    distribution_for_terms,
     label_questions,
+    lookup_codes,
+    search_terms,
 )
 from gradelens.operators.rankings import courses_above, subject_by_code, subject_by_title, top_courses, top_professors
 
@@ -47,13 +47,24 @@ def _typed_nulls() -> dict[str, Column]:
             "avg_grade": F.lit(None).cast("double"), "samples": F.lit(None).cast("bigint")}
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder when one is set.
+
+    Used for intermediate tables that several branches of a job read; it also cuts
+    their lineage, so a lost executor does not recompute them from the sources.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def answer_questions(questions: DataFrame, stats: DataFrame, sheets: DataFrame, k: int = 10) -> DataFrame:
     """Answer every question by the rule-based route (one or more rows per question)."""
-    labels = label_questions(questions)
+    labels = materialize(label_questions(questions))
     nulls = _typed_nulls()
 
     asked = labels.where(F.col("intent") == "course_query")
-    lookup = course_lookup(questions, stats)
+    lookup = lookup_codes(asked.select("code").distinct(), stats)
     cards = (asked.join(lookup, "code", "left")
              .select("query_id", "intent",
                      F.when(F.col("matches") > 0, "ok").otherwise("no_data").alias("status"),
@@ -170,16 +181,17 @@ def answer_question_log(questions: DataFrame, stats: DataFrame, sheets: DataFram
     (``no_data`` when no stats row matches). Other questions are classified into an
     intent whose ranked list (at most k rows) is returned.
     """
-    qs = distinct_questions(questions.select("query_id", "query"))
-    coded = qs.select("query_id", asked_code(F.upper(strip_ws("query"))).alias("term"))
-    search = course_search(questions, stats)
-    totals = (grade_distribution_substring(questions, sheets)
+    coded = materialize(distinct_questions(questions.select("query_id", "query"))
+                        .withColumn("term", asked_code(F.upper(strip_ws("query")))))
+    terms = coded.where(F.col("term").isNotNull()).select("term").distinct()
+    search = search_terms(terms, stats)
+    totals = (distribution_for_terms(terms, sheets)
               .groupBy("term").agg(F.array_sort(F.collect_list(F.struct("grade_pos", "grade", "students")))
                                    .alias("_g"))
               .select("term", F.transform("_g", lambda x: F.struct(x["grade"].alias("grade"),
                                                                    x["students"].alias("students")))
                       .alias("grade_totals")))
-    cards = (coded.where(F.col("term").isNotNull())
+    cards = (coded.where(F.col("term").isNotNull()).select("query_id", "term")
              .join(search, "term", "left").join(totals, "term", "left")
              .select("query_id", F.lit("course_card").alias("intent"),
                      F.when(F.col("matches") > 0, "ok").otherwise("no_data").alias("status"),
@@ -193,8 +205,7 @@ def answer_question_log(questions: DataFrame, stats: DataFrame, sheets: DataFram
                                         "samples": F.lit(None).cast("bigint")}))
              .unionByName(subject_by_code(stats, k).withColumn("label", F.lit("ai_courses"))))
     lists = F.broadcast(lists.withColumnRenamed("rank", "r"))
-    uncoded = coded.where(F.col("term").isNull()).select("query_id")
-    classified = classify_questions(uncoded.join(qs, "query_id"), intent_labels)
+    classified = classify_questions(coded.where(F.col("term").isNull()).select("query_id", "query"), intent_labels)
     ranked = (classified.join(lists, "label", "left")
               .select("query_id", F.col("label").alias("intent"),
                       F.when(F.col("r").isNotNull(), "ok").otherwise("no_data").alias("status"),

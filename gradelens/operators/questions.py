@@ -151,7 +151,11 @@ def first_stats_row(matches: DataFrame, group: str) -> DataFrame:
 
 def course_lookup(questions: DataFrame, stats: DataFrame) -> DataFrame:
     """Exact, case-insensitive code lookup for every code asked about."""
-    codes = asked_terms(questions).withColumnRenamed("term", "code")
+    return lookup_codes(asked_terms(questions).withColumnRenamed("term", "code"), stats)
+
+
+def lookup_codes(codes: DataFrame, stats: DataFrame) -> DataFrame:
+    """Exact, case-insensitive lookup of distinct ``code`` values against the stats."""
     hits = codes.join(stats.withColumn("code", F.upper("course_code")), "code")
     found = first_stats_row(hits, "code")
     out = codes.join(found, "code", "left")
@@ -161,7 +165,11 @@ def course_lookup(questions: DataFrame, stats: DataFrame) -> DataFrame:
 
 def course_search(questions: DataFrame, stats: DataFrame) -> DataFrame:
     """Substring code lookup: the asked code also finds codes that contain it."""
-    terms = asked_terms(questions)
+    return search_terms(asked_terms(questions), stats)
+
+
+def search_terms(terms: DataFrame, stats: DataFrame) -> DataFrame:
+    """Substring lookup of distinct ``term`` values against the stats."""
     pairs = containing_keys(terms, stats.select("course_code").distinct(), "course_code")
     hits = pairs.join(stats, "course_code")
     found = first_stats_row(hits, "term")
@@ -177,10 +185,16 @@ def grade_distribution_substring(questions: DataFrame, sheets: DataFrame,
     Sheets are first summed per distinct upper-cased code (map-side combined), so the
     substring join sees one row per code, not per sheet.
     """
+    return distribution_for_terms(asked_terms(questions), sheets, order)
+
+
+def distribution_for_terms(terms: DataFrame, sheets: DataFrame,
+                           order: Sequence[str] = CHART_ORDER) -> DataFrame:
+    """Grade totals of distinct ``term`` values over the sheets whose code contains them."""
     sums = [F.sum(usable_count(grade_cell(g, GRADE_COLUMNS))).alias(f"g{i}") for i, g in enumerate(GRADES)]
     per_code = (sheets.select(F.upper("course_code").alias("code"), *GRADE_COLUMNS.values())
                 .where(F.col("code").isNotNull()).groupBy("code").agg(*sums))
-    pairs = containing_keys(asked_terms(questions), per_code.select("code"), "code")
+    pairs = containing_keys(terms, per_code.select("code"), "code")
     per_term = (pairs.join(per_code, "code").groupBy("term")
                 .agg(*[F.sum(f"g{i}").alias(f"g{i}") for i in range(len(GRADES))]))
     pos = {g: i + 1 for i, g in enumerate(order)}

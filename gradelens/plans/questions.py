@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradelens.operators import answers as A
 from gradelens.operators import grades as G
 from gradelens.operators import questions as Q
-from gradelens.sources.tables import GRADE_SHEETS, INTENT_LABELS, QUESTIONS, load_table
+from gradelens.sources.tables import GRADE_SHEETS, INTENT_LABELS, QUESTIONS, load_table, shared_dir
 
 
 def questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +46,15 @@ def grade_distribution_substring(spark: SparkSession, data_dir: str) -> DataFram
     return Q.grade_distribution_substring(questions(spark, data_dir), load_table(spark, data_dir, GRADE_SHEETS))
 
 
+def _stats_once(spark: SparkSession, sheets: DataFrame) -> DataFrame:
+    """Course stats computed once for the several lookups of an answer job."""
+    shared_dir(spark)
+    return A.materialize(G.course_stats(sheets))
+
+
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = load_table(spark, data_dir, GRADE_SHEETS)
-    return A.answer_questions(questions(spark, data_dir), G.course_stats(sheets), sheets)
+    return A.answer_questions(questions(spark, data_dir), _stats_once(spark, sheets), sheets)
 
 
 def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +63,5 @@ def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_question_log(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = load_table(spark, data_dir, GRADE_SHEETS)
-    return A.answer_question_log(questions(spark, data_dir), G.course_stats(sheets), sheets,
+    return A.answer_question_log(questions(spark, data_dir), _stats_once(spark, sheets), sheets,
                                  load_table(spark, data_dir, INTENT_LABELS))
