@@ -10,8 +10,8 @@ keeps its exactly-once guarantees in a checkpoint folder:
 - ``label_question_stream``: question intents appended once per query id.
 - ``upsert_course_stats``: per (course, professor) sums kept in streaming aggregation
   state, after dropping sheet ids already applied. Each batch's changed pairs are
-  written under their batch number with dynamic partition overwrite, so a replayed
-  batch rewrites the same partition; the stored table is the newest row of each pair.
+  appended under their batch number; a replayed batch appends identical rows, and
+  the stored table is the newest row of each pair.
 
 On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
 provider so large id sets live on executor disk rather than in memory.
@@ -76,9 +76,10 @@ def label_question_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
 
 def _write_changed_pairs(stats_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch replayed after a restart appends the same rows under the same batch
+        # number; readers take one row per pair from the newest batch, so copies agree.
         (batch.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(stats_dir))
+         .write.mode("append").partitionBy("batch").parquet(stats_dir))
     return write
 
 

@@ -87,6 +87,7 @@ def test_batch_tokenizer_runs_on_arrow(spark):
 
 
 def summary_rows(spark, reviews):
+    # A made-up course card for the text-layout tests.
     return spark.createDataFrame(
         [("EE220", "EE220 - Circuits", "Dr. Example", "Odd (2020)", 8.2, 4.1, reviews)],
         "course_code string, course string, prof string, semester string, avg_grade double, avg_star double, "
