@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.functions.text import strip_ws
+from gradelens.sources.tables import materialize
 from gradelens.operators.questions import (
     asked_code,
     distinct_questions,
@@ -47,17 +48,6 @@ def _typed_nulls() -> dict[str, Column]:
             "avg_grade": F.lit(None).cast("double"), "samples": F.lit(None).cast("bigint")}
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder when one is set.
-
-    Used for intermediate tables that several branches of a job read; it also cuts
-    their lineage, so a lost executor does not recompute them from the sources.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def answer_questions(questions: DataFrame, stats: DataFrame, sheets: DataFrame, k: int = 10) -> DataFrame:
     """Answer every question by the rule-based route (one or more rows per question)."""
     labels = materialize(label_questions(questions))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gradelens.operators import answers as A
 from gradelens.operators import grades as G
 from gradelens.operators import questions as Q
-from gradelens.sources.tables import GRADE_SHEETS, INTENT_LABELS, QUESTIONS, load_table, shared_dir
+from gradelens.sources.tables import GRADE_SHEETS, INTENT_LABELS, QUESTIONS, load_table, materialize, shared_dir
 
 
 def questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def grade_distribution_substring(spark: SparkSession, data_dir: str) -> DataFram
 def _stats_once(spark: SparkSession, sheets: DataFrame) -> DataFrame:
     """Course stats computed once for the several lookups of an answer job."""
     shared_dir(spark)
-    return A.materialize(G.course_stats(sheets))
+    return materialize(G.course_stats(sheets))
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/gradelens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's shared folder (see ``shared_dir``).
+
+    Used for intermediate tables that several branches of a job read; it also cuts
+    their lineage, so a lost executor does not recompute them from the sources. On a
+    cluster without a shared folder the plan is returned as it is.
+    """
+    try:
+        shared_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)
