@@ -11,53 +11,53 @@ from gradelens.sources.stats_csv import read_stats_table, write_stats_csv
 from gradelens.sources.tables import GRADE_SHEETS, load_table, new_output_dir
 
 
-def sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, GRADE_SHEETS)
 
 
-def stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.course_stats(sheets(spark, data_dir))
+def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.course_stats(_sheets(spark, data_dir))
 
 
 def offering_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.offering_gpa(sheets(spark, data_dir))
+    return G.offering_gpa(_sheets(spark, data_dir))
 
 
 def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.normalize_codes(sheets(spark, data_dir))
+    return G.normalize_codes(_sheets(spark, data_dir))
 
 
 def course_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.course_catalogue(sheets(spark, data_dir))
+    return G.course_catalogue(_sheets(spark, data_dir))
 
 
 def first_offering(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.first_offering(sheets(spark, data_dir))
+    return G.first_offering(_sheets(spark, data_dir))
 
 
 def course_avg_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.course_avg_grade(sheets(spark, data_dir))
+    return G.course_avg_grade(_sheets(spark, data_dir))
 
 
 def grade_from_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.grade_from_stats(stats(spark, data_dir))
+    return G.grade_from_stats(_stats(spark, data_dir))
 
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.grade_distribution(sheets(spark, data_dir))
+    return G.grade_distribution(_sheets(spark, data_dir))
 
 
 def grade_distribution_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.grade_distribution(sheets(spark, data_dir), strict=True)
+    return G.grade_distribution(_sheets(spark, data_dir), strict=True)
 
 
 def grade_distribution_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.grade_distribution(sheets(spark, data_dir), match="trim", keep_zero=True,
+    return G.grade_distribution(_sheets(spark, data_dir), match="trim", keep_zero=True,
                                 order=G.CHART_ORDER)
 
 
 def grade_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.grade_share(sheets(spark, data_dir))
+    return G.grade_share(_sheets(spark, data_dir))
 
 
 def validate_grade_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def validate_grade_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The source table is left as it is, so other jobs keep using the good cells.
     """
-    bad = G.validate_grade_sheets(sheets(spark, data_dir))
+    bad = G.validate_grade_sheets(_sheets(spark, data_dir))
     out = new_output_dir(spark, "grade_sheet_quarantine")
     bad.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
@@ -73,7 +73,7 @@ def validate_grade_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_course_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the stats table, store it as a CSV folder and return the computed rows."""
-    result = stats(spark, data_dir)
+    result = _stats(spark, data_dir)
     write_stats_csv(result, new_output_dir(spark, "course_stats"))
     return result
 
@@ -81,26 +81,26 @@ def build_course_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stats table as CSV, then read it back typed, as the answer service does."""
     out = new_output_dir(spark, "course_stats")
-    write_stats_csv(stats(spark, data_dir), out)
+    write_stats_csv(_stats(spark, data_dir), out)
     return read_stats_table(spark, out)
 
 
 def top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_courses(stats(spark, data_dir))
+    return R.top_courses(_stats(spark, data_dir))
 
 
 def courses_above(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.courses_above(stats(spark, data_dir))
+    return R.courses_above(_stats(spark, data_dir))
 
 
 def top_professors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_professors(stats(spark, data_dir))
+    return R.top_professors(_stats(spark, data_dir))
 
 
 def subject_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.subject_by_code(stats(spark, data_dir))
+    return R.subject_by_code(_stats(spark, data_dir))
 
 
 def subject_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = sheets(spark, data_dir)
+    s = _sheets(spark, data_dir)
     return R.subject_by_title(G.course_stats(s), s)

@@ -11,39 +11,39 @@ from gradelens.operators import questions as Q
 from gradelens.sources.tables import GRADE_SHEETS, INTENT_LABELS, QUESTIONS, load_table, materialize, shared_dir
 
 
-def questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, QUESTIONS)
 
 
 def extract_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.extract_mentions(questions(spark, data_dir))
+    return Q.extract_mentions(_questions(spark, data_dir))
 
 
 def label_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.label_questions(questions(spark, data_dir))
+    return Q.label_questions(_questions(spark, data_dir))
 
 
 def label_questions_planner(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.label_questions_planner(questions(spark, data_dir))
+    return Q.label_questions_planner(_questions(spark, data_dir))
 
 
 def resolve_course_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue = G.course_catalogue(load_table(spark, data_dir, GRADE_SHEETS))
-    return Q.resolve_course_codes(questions(spark, data_dir), catalogue)
+    return Q.resolve_course_codes(_questions(spark, data_dir), catalogue)
 
 
 def course_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = G.course_stats(load_table(spark, data_dir, GRADE_SHEETS))
-    return Q.course_lookup(questions(spark, data_dir), stats)
+    return Q.course_lookup(_questions(spark, data_dir), stats)
 
 
 def course_search(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = G.course_stats(load_table(spark, data_dir, GRADE_SHEETS))
-    return Q.course_search(questions(spark, data_dir), stats)
+    return Q.course_search(_questions(spark, data_dir), stats)
 
 
 def grade_distribution_substring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.grade_distribution_substring(questions(spark, data_dir), load_table(spark, data_dir, GRADE_SHEETS))
+    return Q.grade_distribution_substring(_questions(spark, data_dir), load_table(spark, data_dir, GRADE_SHEETS))
 
 
 def _stats_once(spark: SparkSession, sheets: DataFrame) -> DataFrame:
@@ -54,14 +54,14 @@ def _stats_once(spark: SparkSession, sheets: DataFrame) -> DataFrame:
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = load_table(spark, data_dir, GRADE_SHEETS)
-    return A.answer_questions(questions(spark, data_dir), _stats_once(spark, sheets), sheets)
+    return A.answer_questions(_questions(spark, data_dir), _stats_once(spark, sheets), sheets)
 
 
 def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.classify_questions(questions(spark, data_dir), load_table(spark, data_dir, INTENT_LABELS))
+    return A.classify_questions(_questions(spark, data_dir), load_table(spark, data_dir, INTENT_LABELS))
 
 
 def answer_question_log(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = load_table(spark, data_dir, GRADE_SHEETS)
-    return A.answer_question_log(questions(spark, data_dir), _stats_once(spark, sheets), sheets,
+    return A.answer_question_log(_questions(spark, data_dir), _stats_once(spark, sheets), sheets,
                                  load_table(spark, data_dir, INTENT_LABELS))
