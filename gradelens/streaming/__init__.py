@@ -1 +1 @@
-"""streaming of gradelens."""
+"""Structured Streaming versions of the ingest, labelling and stats jobs."""
