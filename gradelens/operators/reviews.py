@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from gradelens.functions.numbers import half_even_quotient, star_decimal, star_value
 from gradelens.functions.text import compact_code, has_text, strip_ws
+from gradelens.sources.tables import materialize
 
 # The spreadsheet reader's missing-value tokens: a cell whose whole text is one of
 # these reads as missing.
@@ -184,7 +185,9 @@ def expand_copies(keys: DataFrame, piece: int = 100_000) -> DataFrame:
 def sentiment_split(reviews: DataFrame, seed: int = 42, test_fraction: float = 0.1) -> DataFrame:
     """Written reviews with train labels, split reproducibly: exactly ceil(0.1 × N) test rows."""
     labels = star_labels_per_row(nonblank_reviews(reviews))
-    keys = labels.groupBy("id", "review", "label").agg(F.count(F.lit(1)).alias("copies"))
+    # Distinct rows with their copy counts are read by the histogram, the running
+    # counts and the expansion, so they are computed once.
+    keys = materialize(labels.groupBy("id", "review", "label").agg(F.count(F.lit(1)).alias("copies")))
     split = _row_weighted_split(keys, seed, test_fraction)
     return expand_copies(split).select("id", "review", "label", "split")
 
