@@ -18,7 +18,7 @@ def read_raw_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataF
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("multiLine", True).option("quote", '"').option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("nullValue", None).csv(path))
+           .csv(path))
     return normalize_missing_cells(raw, tokens)
 
 
