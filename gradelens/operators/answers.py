@@ -163,13 +163,15 @@ def _classify_with_model(qs: DataFrame, labels: list[tuple[str, str]], make_scor
 
 
 def answer_question_log(questions: DataFrame, stats: DataFrame, sheets: DataFrame,
-                        intent_labels: DataFrame, k: int = 10, threshold: float = 8.0) -> DataFrame:
+                        intent_labels: DataFrame, k: int = 10, threshold: float = 8.0,
+                        make_scorer=None) -> DataFrame:
     """Answer every question as the live chat does.
 
     A question naming a course code gets that code's card: the first stats row whose
     code contains it, and the grade totals of every sheet whose code contains it
     (``no_data`` when no stats row matches). Other questions are classified into an
-    intent whose ranked list (at most k rows) is returned.
+    intent whose ranked list (at most k rows) is returned; ``make_scorer`` is passed
+    to ``classify_questions``.
     """
     coded = materialize(distinct_questions(questions.select("query_id", "query"))
                         .withColumn("term", asked_code(F.upper(strip_ws("query")))))
@@ -195,7 +197,8 @@ def answer_question_log(questions: DataFrame, stats: DataFrame, sheets: DataFram
                                         "samples": F.lit(None).cast("bigint")}))
              .unionByName(subject_by_code(stats, k).withColumn("label", F.lit("ai_courses"))))
     lists = F.broadcast(lists.withColumnRenamed("rank", "r"))
-    classified = classify_questions(coded.where(F.col("term").isNull()).select("query_id", "query"), intent_labels)
+    classified = classify_questions(coded.where(F.col("term").isNull()).select("query_id", "query"),
+                                    intent_labels, make_scorer)
     ranked = (classified.join(lists, "label", "left")
               .select("query_id", F.col("label").alias("intent"),
                       F.when(F.col("r").isNotNull(), "ok").otherwise("no_data").alias("status"),
