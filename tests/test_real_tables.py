@@ -76,3 +76,15 @@ def test_index_and_streams(spark, which):
     out = advice.course_advice(spark, d)
     assert out.count() == advice.advice_prompts(spark, d).count()
     assert out.where(F.col("advice").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_stats_round_trip(spark, which):
+    from gradelens.plans import grades
+
+    d = folder(which)
+    stored = {(r.course, r.professor): (r.average_grade, r.num_samples)
+              for r in grades.load_stats_table(spark, d).collect()}
+    computed = {(r.course_code or None, r.prof_name or None): (r.avg_grade, r.samples)
+                for r in grades.build_course_stats(spark, d).collect()}
+    assert stored == computed
