@@ -88,3 +88,24 @@ def test_stats_round_trip(spark, which):
     computed = {(r.course_code or None, r.prof_name or None): (r.avg_grade, r.samples)
                 for r in grades.build_course_stats(spark, d).collect()}
     assert stored == computed
+
+
+@pytest.mark.parametrize("which", WHICH)
+def test_resolution_equals_python_re(spark, which):
+    import re
+
+    import duckdb
+
+    d = folder(which)
+    got = {r.query_id: r.code for r in questions.resolve_course_codes(spark, d).collect()}
+    con = duckdb.connect()
+    catalogue = {r[0] for r in con.execute(
+        f"SELECT DISTINCT upper(replace(course_code, ' ', '')) FROM '{d}/grade_sheets.parquet' "
+        "WHERE coalesce(upper(replace(course_code, ' ', '')), '') <> ''").fetchall()}
+    asked = con.execute(f"SELECT DISTINCT query_id, query FROM '{d}/questions.parquet'").fetchall()
+    pattern = re.compile(r"\b[A-Z]{2,4}\s?[0-9]{2,3}[A-Z]?\b")
+    want = {}
+    for qid, text in asked:
+        found = (re.sub(r"\s", "", m) for m in pattern.findall((text or "").upper()))
+        want[qid] = next((c for c in found if c in catalogue), None)
+    assert got == want
