@@ -20,43 +20,53 @@ def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offering_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade-point average of each sheet, rounded half-even to 2 places."""
     return G.offering_gpa(_sheets(spark, data_dir))
 
 
 def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three spellings of each sheet's course code that the jobs match on."""
     return G.normalize_codes(_sheets(spark, data_dir))
 
 
 def course_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct compact course codes, NULL and empty excluded."""
     return G.course_catalogue(_sheets(spark, data_dir))
 
 
 def first_offering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet with the smallest id of each compact course code, with ``fields`` of it."""
     return G.first_offering(_sheets(spark, data_dir))
 
 
 def course_avg_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sheet GPA per compact course code, rounded half-even to 2 places exactly."""
     return G.course_avg_grade(_sheets(spark, data_dir))
 
 
 def grade_from_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each compact code's grade as the first stats row (by raw code, then professor) gives it."""
     return G.grade_from_stats(_stats(spark, data_dir))
 
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students per grade and course, summed over the course's sheets."""
     return G.grade_distribution(_sheets(spark, data_dir))
 
 
 def grade_distribution_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade totals per course where any blank or unreadable cell zeroes that grade."""
     return G.grade_distribution(_sheets(spark, data_dir), strict=True)
 
 
 def grade_distribution_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 13 grade totals per trimmed course code, zeros included, in chart order."""
     return G.grade_distribution(_sheets(spark, data_dir), match="trim", keep_zero=True,
                                 order=G.CHART_ORDER)
 
 
 def grade_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of a course's students in each grade with a positive total, to 1 place."""
     return G.grade_share(_sheets(spark, data_dir))
 
 
@@ -86,21 +96,26 @@ def load_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k (course, professor) rows with the highest average grade."""
     return R.top_courses(_stats(spark, data_dir))
 
 
 def courses_above(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose average grade reaches ``threshold``, best k first."""
     return R.courses_above(_stats(spark, data_dir))
 
 
 def top_professors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Professors by the unweighted mean of their stats rows' averages (a mean of means)."""
     return R.top_professors(_stats(spark, data_dir))
 
 
 def subject_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best k rows whose course code contains one of ``words``, ignoring case."""
     return R.subject_by_code(_stats(spark, data_dir))
 
 
 def subject_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best k rows whose course title names an AI subject."""
     s = _sheets(spark, data_dir)
     return R.subject_by_title(G.course_stats(s), s)

@@ -16,33 +16,40 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First course code and first number (8.0 if none) of each question."""
     return Q.extract_mentions(_questions(spark, data_dir))
 
 
 def label_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intent and argument of each question by the answering service's rules."""
     return Q.label_questions(_questions(spark, data_dir))
 
 
 def label_questions_planner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planner action and argument of each question by the planner's rules."""
     return Q.label_questions_planner(_questions(spark, data_dir))
 
 
 def resolve_course_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first code-like phrase of each question that is a catalogued course, else NULL."""
     catalogue = G.course_catalogue(load_table(spark, data_dir, GRADE_SHEETS))
     return Q.resolve_course_codes(_questions(spark, data_dir), catalogue)
 
 
 def course_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact, case-insensitive code lookup for every code asked about."""
     stats = G.course_stats(load_table(spark, data_dir, GRADE_SHEETS))
     return Q.course_lookup(_questions(spark, data_dir), stats)
 
 
 def course_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Substring code lookup: the asked code also finds codes that contain it."""
     stats = G.course_stats(load_table(spark, data_dir, GRADE_SHEETS))
     return Q.course_search(_questions(spark, data_dir), stats)
 
 
 def grade_distribution_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade totals per asked code over every sheet whose upper-cased code contains it."""
     return Q.grade_distribution_substring(_questions(spark, data_dir), load_table(spark, data_dir, GRADE_SHEETS))
 
 
@@ -53,15 +60,18 @@ def _stats_once(spark: SparkSession, sheets: DataFrame) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every question by the rule-based route (one or more rows per question)."""
     sheets = load_table(spark, data_dir, GRADE_SHEETS)
     return A.answer_questions(_questions(spark, data_dir), _stats_once(spark, sheets), sheets)
 
 
 def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-matching intent label for every question, always choosing one."""
     return A.classify_questions(_questions(spark, data_dir), load_table(spark, data_dir, INTENT_LABELS))
 
 
 def answer_question_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every question as the live chat does."""
     sheets = load_table(spark, data_dir, GRADE_SHEETS)
     return A.answer_question_log(_questions(spark, data_dir), _stats_once(spark, sheets), sheets,
                                  load_table(spark, data_dir, INTENT_LABELS))

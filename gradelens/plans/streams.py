@@ -23,12 +23,14 @@ CLEAN_SCHEMA = "id bigint, created_at string, prof_name string, username string,
 
 
 def ingest_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the table's review files into a clean store, once per review id, and return the store."""
     base = new_output_dir(spark, "review_stream")
     J.ingest_reviews(spark, data_dir, f"{base}/store", f"{base}/checkpoint", f"{COURSE_REVIEWS}*.parquet")
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{base}/store")
 
 
 def label_question_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the table's question files into appended intent labels, once per query id."""
     base = new_output_dir(spark, "question_stream")
     J.label_question_stream(spark, data_dir, f"{base}/labels", f"{base}/checkpoint", f"{QUESTIONS}*.parquet")
     return spark.read.schema("query_id bigint, intent string, code string, threshold double").parquet(
@@ -36,6 +38,7 @@ def label_question_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_course_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the table's grade-sheet files into the per-pair stats, counting each sheet id once."""
     base = new_output_dir(spark, "stats_stream")
     J.upsert_course_stats(spark, data_dir, f"{base}/stats", f"{base}/checkpoint", f"{GRADE_SHEETS}*.parquet")
     return J.stored_course_stats(spark, f"{base}/stats")
