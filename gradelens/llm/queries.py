@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelens.llm import exact_dedup, language, packing
+from gradelens.llm import exact_dedup, jaccard, language, packing
 from gradelens.llm.common import documents, held_out
 
 
@@ -32,3 +32,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(language.labelled_sample(docs, ~held_out("doc_id")))
     return language.identify(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their five-word shingles."""
+    return jaccard.near_duplicates(documents(spark, data_dir)).drop("text_hash")
