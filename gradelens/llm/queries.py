@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelens.llm import exact_dedup, jaccard, language, packing
+from gradelens.llm import decontamination, exact_dedup, jaccard, language, packing
 from gradelens.llm.common import documents, held_out
+from gradelens.sources.tables import load_table
 
 
 def tokenizer_file() -> str:
@@ -37,3 +38,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their five-word shingles."""
     return jaccard.near_duplicates(documents(spark, data_dir)).drop("text_hash")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, also with up to a tenth of it edited."""
+    return decontamination.leaked_items(
+        documents(spark, data_dir), load_table(spark, data_dir, "benchmark")).drop("text_hash")

@@ -105,3 +105,15 @@ def anchors(symbols: np.ndarray, width: int, gram: int) -> Iterator[tuple[np.nda
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         last = np.append(first[1:], len(chosen)) - 1
         yield grams[chosen[first]], first + low, last + low, part.slices(first, last + width)
+
+
+def local_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Positions that hold the smallest hash of at least one run of ``width`` hashes."""
+    found = []
+    for low in range(0, max(1, len(hashes) - width + 1), BLOCK):
+        part = hashes[low : low + BLOCK + width - 1]
+        if len(part):
+            mask = np.uint64(2 * BLOCK - 1)
+            keys = (part & ~mask) | np.arange(len(part), dtype=np.uint64)
+            found.append(np.unique(_smallest(keys, min(width, len(part))) & mask).astype(np.int64) + low)
+    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
