@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelens.llm import decontamination, exact_dedup, jaccard, language, packing
+from gradelens.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard,
+    language,
+    packing,
+    suffix_array_dedup,
+    suffix_tree_dedup,
+)
 from gradelens.llm.common import documents, held_out
 from gradelens.sources.tables import load_table
 
@@ -44,3 +52,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, also with up to a tenth of it edited."""
     return decontamination.leaked_items(
         documents(spark, data_dir), load_table(spark, data_dir, "benchmark")).drop("text_hash")
+
+
+def _without_spans(cleaned: DataFrame) -> DataFrame:
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["high"] - x["low"])
+    return cleaned.select("doc_id", "n_units", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages of 35 words that occur elsewhere."""
+    return _without_spans(suffix_tree_dedup.remove_repeated_words(documents(spark, data_dir))).select(
+        "doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without 200-byte strings that occur elsewhere."""
+    return _without_spans(suffix_array_dedup.remove_repeated_bytes(documents(spark, data_dir))).withColumnRenamed(
+        "n_units", "n_bytes")

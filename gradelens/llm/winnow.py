@@ -92,9 +92,9 @@ def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(symbols: np.ndarray, width: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor hash, first and last window start of every run of windows with one anchor.
+    """For every run of windows with one anchor: anchor hash, first and last window start, anchor's place.
 
-    A further array holds a hash of the run's symbols, from its first window's start to its last window's end.
+    A fifth array holds a hash of the run's symbols, from its first window's start to its last window's end.
     """
     mask = np.uint64(2 * BLOCK - 1)
     for low in range(0, max(0, len(symbols) - width + 1), BLOCK):
@@ -104,7 +104,8 @@ def anchors(symbols: np.ndarray, width: int, gram: int) -> Iterator[tuple[np.nda
         chosen = (_smallest((grams & ~mask) | place, width - gram + 1) & mask).astype(np.int64)
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         last = np.append(first[1:], len(chosen)) - 1
-        yield grams[chosen[first]], first + low, last + low, part.slices(first, last + width)
+        yield (grams[chosen[first]], first + low, last + low, chosen[first] + low,
+               part.slices(first, last + width))
 
 
 def local_minima(hashes: np.ndarray, width: int) -> np.ndarray:
