@@ -59,3 +59,20 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[tupl
             rows.append(row[keys:])
     if rows:
         yield key, rows
+
+
+def whole_words(text: str, limit: int) -> Iterator[str]:
+    """A very long text in parts that end at blanks."""
+    at = 0
+    while len(text) - at > limit:
+        cut = text.find(" ", at + limit)
+        if cut < 0:
+            break
+        yield text[at:cut]
+        at = cut
+    yield text[at:]
+
+
+def picked_rows(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """Up to ``most`` rows of ``rows``, picked by the hash of their key, so always the same ones."""
+    return rows.join(F.broadcast(rows.select(key).distinct().orderBy(F.xxhash64(key), key).limit(most)), key)

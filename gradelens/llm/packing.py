@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradelens.llm.common import STEP_CHARS, groups_by_size, stored
+from gradelens.llm.common import STEP_CHARS, groups_by_size, stored, whole_words
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 #: Words whose ids a worker remembers; when full, only those of the current texts stay.
@@ -61,18 +61,6 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-def _whole_words(text: str, limit: int) -> Iterator[str]:
-    """A very long text in parts that end at blanks."""
-    at = 0
-    while len(text) - at > limit:
-        cut = text.find(" ", at + limit)
-        if cut < 0:
-            break
-        yield text[at:cut]
-        at = cut
-    yield text[at:]
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
                      with_ids: bool = False) -> DataFrame:
     """Every document's ids, followed by ``end_id``, in pieces of at most ``capacity``.
@@ -93,7 +81,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
             for first, group in groups_by_size(texts):
                 rows = []
                 found = encode(group) if len(group) > 1 else [
-                    b"".join(b"".join(encode([part])) for part in _whole_words(group[0], STEP_CHARS))]
+                    b"".join(b"".join(encode([part])) for part in whole_words(group[0], STEP_CHARS))]
                 for doc, data in zip(ids[first:], found, strict=False):
                     data += end
                     for piece, at in enumerate(range(0, len(data), 4 * capacity)):

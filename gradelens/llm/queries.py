@@ -15,8 +15,10 @@ from gradelens.llm import (
     packing,
     suffix_array_dedup,
     suffix_tree_dedup,
+    toxicity,
 )
 from gradelens.llm.common import documents, held_out
+from gradelens.llm import personal_data as personal_data_spans
 from gradelens.sources.tables import load_table
 
 
@@ -70,3 +72,26 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without 200-byte strings that occur elsewhere."""
     return _without_spans(suffix_array_dedup.remove_repeated_bytes(documents(spark, data_dir))).withColumnRenamed(
         "n_units", "n_bytes")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learnt from confirmed toxic ones in four fifths of the table."""
+    docs = documents(spark, data_dir)
+    model = toxicity.train(docs.where(~held_out("doc_id")), load_table(spark, data_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document.
+
+    The counts and ``base_sha256`` describe the plain forms; ``spans`` also lists what the tagger adds.
+    """
+    docs = documents(spark, data_dir)
+    found = personal_data_spans.find(docs, personal_data_spans.train(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda spans, kind: F.filter(spans, lambda s: s["kind"] == kind)
+    both = F.flatten(F.array(*[F.array_sort(of(F.concat("plain", "added"), k)) for k in personal_data_spans.KINDS]))
+    return found.select(
+        "doc_id", *[F.size(of("plain", k)).cast("long").alias(f"n_{k}") for k in personal_data_spans.KINDS],
+        F.sha2(listed("plain"), 256).alias("base_sha256"), listed(both).alias("spans"))
