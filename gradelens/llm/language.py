@@ -137,6 +137,18 @@ def labelled_sample(docs: DataFrame, learn: Column, per_language: int = 40) -> d
     return out
 
 
+def predictions(model: LanguageModel, texts: list[str]) -> list[tuple[str, float]]:
+    """Language and score of each text, as ``identify`` explains."""
+    written = [any(map(str.isalpha, t)) and bool(model.languages) for t in texts]
+    if not any(written):
+        return [(UNKNOWN, 0.0)] * len(texts)
+    costs = model.costs(texts)
+    best = costs.argmin(axis=1)
+    low, second = np.sort(np.c_[costs, np.full(len(texts), 1e9)], axis=1)[:, :2].T
+    scores = np.maximum(0.5, second / np.maximum(low + second, 1e-9))
+    return [(model.languages[b], float(s)) if w else (UNKNOWN, 0.0) for b, s, w in zip(best, scores, written, strict=True)]
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row.
 
@@ -149,20 +161,24 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            names, scores = [], []
             texts = (x or "" for x in map(pa.StringScalar.as_py, batch.column(1)))
-            for _, group in groups_by_size(texts):
-                written = [any(map(str.isalpha, t)) and bool(model.languages) for t in group]
-                costs = model.costs(group) if any(written) else np.zeros((len(group), 1))
-                best = costs.argmin(axis=1)
-                low = costs.min(axis=1)
-                next_low = np.partition(costs, 1, axis=1)[:, 1] if costs.shape[1] > 1 else low * 0 + np.inf
-                with np.errstate(invalid="ignore"):
-                    score = np.where(np.isinf(next_low), 1.0, next_low / np.maximum(low + next_low, 1e-9))
-                names += [model.languages[b] if w else UNKNOWN for b, w in zip(best, written, strict=True)]
-                scores += [max(0.5, float(s)) if w else 0.0 for s, w in zip(score, written, strict=True)]
+            found = [p for _, group in groups_by_size(texts) for p in predictions(model, group)]
+            names, scores = [n for n, _ in found], [s for _, s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, SCHEMA)
+
+
+def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the rows whose language can't be told; all columns unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [x.as_py() or "" for x in batch.column("text")]
+            names = [n for _, group in groups_by_size(texts) for n, _ in predictions(shared.value, group)]
+            yield batch.filter(pa.array([n != UNKNOWN for n in names], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -13,6 +13,7 @@ from gradelens.llm import (
     jaccard,
     language,
     packing,
+    quality,
     suffix_array_dedup,
     suffix_tree_dedup,
     toxicity,
@@ -95,3 +96,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(of("plain", k)).cast("long").alias(f"n_{k}") for k in personal_data_spans.KINDS],
         F.sha2(listed("plain"), 256).alias("base_sha256"), listed(both).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good every document is, learnt from the labelled ones in four fifths of the table."""
+    docs = documents(spark, data_dir)
+    model = quality.train(docs.where(~held_out("doc_id")), load_table(spark, data_dir, "labels"))
+    return quality.score(docs, model).withColumn("held_out", held_out("doc_id"))
