@@ -25,7 +25,7 @@ from gradelens.llm.common import STEP_CHARS, groups_by_size, stored, whole_words
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 #: Words whose ids a worker remembers; when full, only those of the current texts stay.
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_500_000
 
 
 class WordTokenizer:
