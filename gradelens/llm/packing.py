@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from gradelens.llm.common import STEP_CHARS, groups_by_size, stored, whole_words
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
-#: Words whose ids a worker remembers; when full, only those of the current texts stay.
-CACHED_WORDS = 1_500_000
+#: Words whose ids a worker remembers, in two halves; the half that was not used lately makes room.
+CACHED_WORDS = 700_000
 
 
 class WordTokenizer:
@@ -40,14 +40,17 @@ class WordTokenizer:
 
         self.encode = Tokenizer.from_str(definition).encode_batch_fast
         self.known: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         words = set().union(*split)
+        if len(self.known) > CACHED_WORDS // 2:
+            self.known, self.older = {"": b""}, self.known
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {"": b""} | {w: self.known[w] for w in words if w in self.known}
+        self.known |= {w: self.older[w] for w in new if w in self.older}
+        new = [w for w in new if w not in self.older]
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             for word, found in zip(some, self.encode(some, add_special_tokens=False), strict=True):
