@@ -51,7 +51,7 @@ def star_value(c: str | Column) -> Column:
 
 def star_decimal(c: str | Column) -> Column:
     """Star rating as an exact decimal (8 fractional digits), NULL when not valid."""
-    return F.when(star_value(c).isNotNull(), star_text(c).try_cast("decimal(20,8)"))
+    return F.when(star_value(c).isNotNull(), star_text(c).try_cast("decimal(24,8)"))
 
 
 def round_binary(x: Column, places: int) -> Column:

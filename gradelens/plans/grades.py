@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradelens.operators import grades as G
 from gradelens.operators import rankings as R
+from gradelens.sources.results import new_result, newest, publish
 from gradelens.sources.stats_csv import read_stats_table, write_stats_csv
-from gradelens.sources.tables import GRADE_SHEETS, load_table, new_output_dir
+from gradelens.sources.tables import GRADE_SHEETS, load_table, materialize, new_output_dir
 
 
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +83,25 @@ def validate_grade_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_course_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the stats table, store it as a CSV folder and return the computed rows."""
-    result = _stats(spark, data_dir)
-    write_stats_csv(result, new_output_dir(spark, "course_stats"))
+    """Compute the stats table, store it as a CSV folder and return the computed rows.
+
+    ``stored_stats`` finds the newest stored table, in later sessions too.
+    """
+    result = materialize(_stats(spark, data_dir))
+    out = new_result(spark, "course_stats")
+    write_stats_csv(result, out)
+    publish(spark, "course_stats", data_dir, out)
     return result
 
 
+def stored_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stats that ``build_course_stats`` stored for a data directory."""
+    path = newest(spark, "course_stats", data_dir)
+    if not path:
+        raise LookupError(f"No stats are stored for {data_dir}; run build_course_stats first.")
+    return read_stats_table(spark, path)
+
+
 def load_stats_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stats table as CSV, then read it back typed, as the answer service does."""
     out = new_output_dir(spark, "course_stats")
