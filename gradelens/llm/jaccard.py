@@ -28,7 +28,7 @@ from gradelens.llm.winnow import Rolling, word_bounds, word_hashes
 
 #: Counters of the shingle frequency table, which is sent to every task (16 MB).
 COUNTERS = 1 << 22
-_PART = 1 << 14
+_PART = 1 << 12
 #: Members of a tile that one task compares with each other.
 BLOCK_ROWS = 3000
 _MAX_BITS = 1 << 13
@@ -59,9 +59,13 @@ def _texts(column: pa.Array) -> Iterator[str]:
 
 
 def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """How often shingles of each of ``COUNTERS`` hash classes occur in all documents."""
+    """How often shingles of each of ``COUNTERS`` hash classes occur in all documents.
+
+    Tasks send their counts compressed, so a part's batch stays small however many tasks there are.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        pack = zstandard.ZstdCompressor(level=1).compress
+        total = np.zeros(COUNTERS, np.int32)
         for batch in batches:
             for _, group in groups_by_size(_texts(batch.column(0))):
                 for found in shingle_sets(group, words):
@@ -69,13 +73,14 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
         parts = total.reshape(-1, _PART)
         used = np.flatnonzero(parts.any(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int64()), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["part", "counts"])
+            [pa.array(used, pa.int64()), pa.array([pack(parts[i].tobytes()) for i in used], pa.binary())], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
+            for part, counts in zip(*batch.columns, strict=True):
+                total.setdefault(part.as_py(), np.zeros(_PART, np.int64))[:] += np.frombuffer(unpack(counts.as_py()), np.int32)
         yield pa.RecordBatch.from_arrays(
             [pa.array(total, pa.int64()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "counts"])
 
