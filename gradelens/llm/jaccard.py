@@ -29,8 +29,8 @@ from gradelens.llm.winnow import Rolling, word_bounds, word_hashes
 #: Counters of the shingle frequency table, which is sent to every task (16 MB).
 COUNTERS = 1 << 22
 _PART = 1 << 12
-#: Members of a tile that one task compares with each other.
-BLOCK_ROWS = 3000
+#: Members of a tile that one task compares with each other, and the shingles that they may hold (32 MB).
+BLOCK_ROWS, BLOCK_SHINGLES = 3000, 1 << 22
 _MAX_BITS = 1 << 13
 
 
@@ -163,8 +163,10 @@ def _links(rows: DataFrame, words: int, percent: int) -> DataFrame:
     lead = stored(rare.groupBy("shingle").agg(F.min(F.struct("n_shingles", "row")).alias("lead"),
                                               F.count(F.lit(1)).alias("n")).where("n > 1")
                   .select("shingle", F.col("lead.row").alias("tile")), "shared_shingles")
-    members = stored(rare.join(lead, "shingle").select("tile", "row").distinct(), "tiles")
-    blocks = members.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    members = stored(rare.join(lead, "shingle").select("tile", "row", "n_shingles").distinct(), "tiles")
+    count = F.count(F.lit(1))
+    blocks = members.groupBy("tile").agg(F.least(count, F.greatest(
+        F.ceil(count / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))).cast("int").alias("blocks"))
     dealt = (members.join(blocks, "tile").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("tile", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "row"))

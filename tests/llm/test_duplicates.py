@@ -58,10 +58,11 @@ def test_near_duplicates_match_all_pairs(spark):
     assert Counter(map(tuple, found)) == want
 
 
-def test_blocks_of_a_large_tile_find_the_same_groups(spark, monkeypatch):
+@pytest.mark.parametrize(("bound", "value"), [("BLOCK_ROWS", 7), ("BLOCK_SHINGLES", 800)])
+def test_blocks_of_a_large_tile_find_the_same_groups(spark, monkeypatch, bound, value):
     base = [f"w{i}" for i in range(120)]
     data = [(i, " ".join([*base[: i * 5 % 110], f"v{i}", *base[i * 5 % 110 + 1 :]])) for i in range(40)]
-    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(jaccard, bound, value)
     assert {r.component_id for r in jaccard.near_duplicates(table(spark, data)).collect()} == {0}
 
 
