@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gradelens.functions.text import strip_ws
 from gradelens.sources.tables import materialize
+from gradelens.operators.joins import join_spread
 from gradelens.operators.questions import (
     asked_code,
     distinct_questions,
@@ -55,7 +56,7 @@ def answer_questions(questions: DataFrame, stats: DataFrame, sheets: DataFrame,
 
     asked = labels.where(F.col("intent") == "course_query")
     lookup = lookup_codes(asked.select("code").distinct(), stats)
-    cards = (asked.join(lookup, "code", "left")
+    cards = (join_spread(asked, lookup, "code", "query_id")
              .select("query_id", "intent",
                      F.when(F.col("matches") > 0, "ok").otherwise("no_data").alias("status"),
                      F.lit(1).alias("rank"), F.col("code").alias("course_code"),
@@ -121,9 +122,9 @@ def classify_questions(questions: DataFrame, intent_labels: DataFrame,
         raise ValueError("intent_labels is empty")
     if len(label_rows) > MAX_LABELS:
         raise ValueError(f"intent_labels holds more than {MAX_LABELS} labels")
-    qs = distinct_questions(questions.select("query_id", "query"))
+    qs = questions.select("query_id", "query")
     if make_scorer is not None:
-        return _classify_with_model(qs, [(r["label"], d) for r, d in zip(
+        return _classify_with_model(distinct_questions(qs), [(r["label"], d) for r, d in zip(
             label_rows, _descriptions(intent_labels, [r["label"] for r in label_rows]))], make_scorer)
     qt = tokens(F.coalesce(F.col("query"), F.lit("")))
     scored = []
@@ -133,8 +134,8 @@ def classify_questions(questions: DataFrame, intent_labels: DataFrame,
         scored.append(F.struct(score.alias("score"), F.lit(-len(row["t"])).alias("brevity"),
                                F.lit(-i).alias("order"), F.lit(row["label"]).alias("label")))
     best = F.greatest(*scored) if len(scored) > 1 else scored[0]
-    return (qs.select("query_id", qt.alias("_q")).select("query_id", best.alias("b"))
-            .select("query_id", F.col("b.label").alias("label"), F.col("b.score").alias("score")))
+    return distinct_questions(qs.select("query_id", qt.alias("_q")).select("query_id", best.alias("b"))
+                              .select("query_id", F.col("b.label").alias("label"), F.col("b.score").alias("score")))
 
 
 def _descriptions(intent_labels: DataFrame, labels: list[str]) -> list[str]:
@@ -173,9 +174,10 @@ def answer_question_log(questions: DataFrame, stats: DataFrame, sheets: DataFram
     intent whose ranked list (at most k rows) is returned; ``make_scorer`` is passed
     to ``classify_questions``.
     """
-    coded = materialize(distinct_questions(questions.select("query_id", "query"))
-                        .withColumn("term", asked_code(F.upper(strip_ws("query")))))
-    terms = coded.where(F.col("term").isNotNull()).select("term").distinct()
+    term = asked_code(F.upper(strip_ws("query")))
+    coded = materialize(distinct_questions(questions.select("query_id", term.alias("term")))
+                        .where(F.col("term").isNotNull()))
+    terms = coded.select("term").distinct()
     search = search_terms(terms, stats)
     totals = (distribution_for_terms(terms, sheets)
               .groupBy("term").agg(F.array_sort(F.collect_list(F.struct("grade_pos", "grade", "students")))
@@ -183,8 +185,8 @@ def answer_question_log(questions: DataFrame, stats: DataFrame, sheets: DataFram
               .select("term", F.transform("_g", lambda x: F.struct(x["grade"].alias("grade"),
                                                                    x["students"].alias("students")))
                       .alias("grade_totals")))
-    cards = (coded.where(F.col("term").isNotNull()).select("query_id", "term")
-             .join(search, "term", "left").join(totals, "term", "left")
+    cards = (coded
+             .transform(join_spread, search.join(totals, "term", "left"), "term", "query_id")
              .select("query_id", F.lit("course_card").alias("intent"),
                      F.when(F.col("matches") > 0, "ok").otherwise("no_data").alias("status"),
                      F.lit(1).alias("rank"), F.col("term").alias("code"),
@@ -197,8 +199,7 @@ def answer_question_log(questions: DataFrame, stats: DataFrame, sheets: DataFram
                                         "samples": F.lit(None).cast("bigint")}))
              .unionByName(subject_by_code(stats, k).withColumn("label", F.lit("ai_courses"))))
     lists = F.broadcast(lists.withColumnRenamed("rank", "r"))
-    classified = classify_questions(coded.where(F.col("term").isNull()).select("query_id", "query"),
-                                    intent_labels, make_scorer)
+    classified = classify_questions(questions.where(term.isNull()), intent_labels, make_scorer)
     ranked = (classified.join(lists, "label", "left")
               .select("query_id", F.col("label").alias("intent"),
                       F.when(F.col("r").isNotNull(), "ok").otherwise("no_data").alias("status"),

@@ -2,7 +2,8 @@
 
 Every job works on a whole table of questions. Lookups are answered once per distinct
 argument (code or threshold) and joined back, so a code that a third of all questions
-ask about costs one lookup, and the join back is a broadcast or an AQE-split join.
+ask about costs one lookup; the join back splits it over tasks. Repeated questions are
+removed after the small result columns are computed, so no question text is shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from gradelens.functions.text import (
     remove_ws,
     strip_ws,
 )
+from gradelens.operators.joins import join_spread
 
 # Keyword rules of the answering service, checked in this order after a course code.
 GRADE_COUNT_WORDS: tuple[str, ...] = ("how many",)
@@ -56,9 +58,8 @@ def asked_code(text: str | Column) -> Column:
 
 def extract_mentions(questions: DataFrame) -> DataFrame:
     """First course code and first number (8.0 if none) of each question."""
-    return (distinct_questions(questions.select("query_id", "query"))
-            .select("query_id", asked_code("query").alias("code"),
-                    first_number("query", DEFAULT_THRESHOLD).alias("number")))
+    return distinct_questions(questions.select(
+        "query_id", asked_code("query").alias("code"), first_number("query", DEFAULT_THRESHOLD).alias("number")))
 
 
 def label_questions(questions: DataFrame) -> DataFrame:
@@ -70,12 +71,12 @@ def label_questions(questions: DataFrame) -> DataFrame:
               .when(contains_any(t, list(HIGH_GRADE_WORDS)), "high_grade_courses")
               .when(contains_any(t, list(AI_ML_WORDS)), "ai_ml_courses")
               .otherwise("unknown"))
-    return (distinct_questions(questions.select("query_id", "query"))
-            .select("query_id", intent.alias("intent"), code.alias("code"), t.alias("_t"))
-            .select("query_id", "intent",
-                    F.when(F.col("intent") == "course_query", F.col("code")).alias("code"),
-                    F.when(F.col("intent") == "high_grade_courses",
-                           first_number("_t", DEFAULT_THRESHOLD)).alias("threshold")))
+    labelled = (questions.select("query_id", intent.alias("intent"), code.alias("code"), t.alias("_t"))
+                .select("query_id", "intent",
+                        F.when(F.col("intent") == "course_query", F.col("code")).alias("code"),
+                        F.when(F.col("intent") == "high_grade_courses",
+                               first_number("_t", DEFAULT_THRESHOLD)).alias("threshold")))
+    return distinct_questions(labelled)
 
 
 def label_questions_planner(questions: DataFrame) -> DataFrame:
@@ -87,29 +88,28 @@ def label_questions_planner(questions: DataFrame) -> DataFrame:
               .when(contains_any(low, list(PLANNER_GRADE_WORDS)), "get_top_courses")
               .when(contains_any(low, list(PLANNER_SUBJECT_WORDS)), "get_subject_courses")
               .otherwise("general"))
-    return (distinct_questions(questions.select("query_id", "query"))
-            .select("query_id", action.alias("action"), code.alias("_code"), q)
-            .select("query_id", "action",
-                    F.when(F.col("action") == "get_course_info", F.col("_code"))
-                    .when(F.col("action") == "get_subject_courses", F.lit("AI")).alias("arg"),
-                    F.when(F.col("action") == "get_top_courses",
-                           first_number("query", DEFAULT_THRESHOLD)).alias("threshold")))
+    labelled = (questions.select("query_id", action.alias("action"), code.alias("_code"), q)
+                .select("query_id", "action",
+                        F.when(F.col("action") == "get_course_info", F.col("_code"))
+                        .when(F.col("action") == "get_subject_courses", F.lit("AI")).alias("arg"),
+                        F.when(F.col("action") == "get_top_courses",
+                               first_number("query", DEFAULT_THRESHOLD)).alias("threshold")))
+    return distinct_questions(labelled)
 
 
 def resolve_course_codes(questions: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The first code-like phrase of each question that is a catalogued course, else NULL.
 
-    Candidates are exploded with their position and equi-joined to the catalogue; the
-    earliest known candidate wins (``min_by``), then every question is kept by a left
-    join.
+    Candidates are exploded with their position and joined to the catalogue; the earliest
+    known candidate wins. A question without candidates keeps one row.
     """
-    qs = distinct_questions(questions.select("query_id", "query"))
     found = F.regexp_extract_all(F.upper("query"), F.lit(CANDIDATE_CODE_PATTERN), F.lit(0))
-    candidates = (qs.select("query_id", F.posexplode(found).alias("pos", "cand"))
+    candidates = (questions.select("query_id", F.posexplode_outer(found).alias("pos", "cand"))
                   .select("query_id", "pos", remove_ws("cand").alias("course_code")))
-    known = candidates.join(catalogue.select("course_code"), "course_code")
-    first = known.groupBy("query_id").agg(F.min_by("course_code", "pos").alias("code"))
-    return qs.select("query_id").join(first, "query_id", "left")
+    known = join_spread(candidates, catalogue.select("course_code", F.col("course_code").alias("known")),
+                        "course_code", "query_id")
+    first = F.min(F.when(F.col("known").isNotNull(), F.struct("pos", "known")))
+    return known.groupBy("query_id").agg(first.alias("f")).select("query_id", F.col("f.known").alias("code"))
 
 
 def asked_terms(questions: DataFrame) -> DataFrame:

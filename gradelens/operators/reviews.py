@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradelens.functions.numbers import half_even_quotient, star_decimal, star_value
 from gradelens.functions.text import compact_code, has_text, strip_ws
-from gradelens.sources.tables import materialize
 
 # The spreadsheet reader's missing-value tokens: a cell whose whole text is one of
 # these reads as missing.
@@ -139,29 +138,26 @@ def sample_reviews(reviews: DataFrame, n: int = 200, seed: int = 42) -> DataFram
     return (written.withColumn("_h", h).orderBy("_h", "id", "review").limit(n).drop("_h"))
 
 
-def _row_weighted_split(keys: DataFrame, seed: int, test_fraction: float) -> DataFrame:
-    """Give each distinct key the number of its copies that go to the test side.
+def _test_cut(hashes: DataFrame, test_fraction: float) -> tuple[int, int] | None:
+    """The hash at which the first ``ceil(test_fraction × N)`` rows end, and how many of its rows they take.
 
-    Keys are ordered by a seeded hash; the first ``ceil(test_fraction × N)`` rows in
-    that order are test rows. The cut is found from a 65,536-bucket histogram of the
-    hash (bounded, whatever N is), then by a running count inside buckets; copies of
-    a key are counted, never listed, so a key with a third of all rows costs nothing.
+    Found from counts alone: first the bucket (of 65,536) that holds the cut, then the hash in it.
     """
-    h = F.xxhash64(F.lit(seed), F.col("id"), F.col("review"))
-    keyed = keys.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 48))
-    hist = keyed.groupBy("_b").agg(F.sum("copies").alias("_bn"))
-    hist = hist.select(
-        "_b",
-        F.coalesce(F.sum("_bn").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_before"),
-        F.sum("_bn").over(Window.partitionBy()).alias("_total"))
-    inner = Window.partitionBy("_b").orderBy("_h", "id", "review").rowsBetween(Window.unboundedPreceding, -1)
-    with_start = (keyed.join(F.broadcast(hist), "_b")
-                  .withColumn("_start", F.col("_before") + F.coalesce(F.sum("copies").over(inner), F.lit(0))))
-    cut = F.ceil(F.lit(float(test_fraction)) * F.col("_total").cast("double"))
-    tests = F.least(F.col("copies"), F.greatest(F.lit(0), cut - F.col("_start")))
-    return (with_start.withColumn("test_copies", tests.cast("bigint"))
-            .drop("_h", "_b", "_before", "_start", "_total"))
+    def reached(counts: DataFrame, key: str, want: Column):
+        """First key whose running count reaches ``want``."""
+        upto = F.sum("count").over(Window.orderBy(key))
+        total = F.sum("count").over(Window.partitionBy())
+        return (counts.select(key, "count", upto.alias("upto"), total.alias("total"))
+                .select("*", want.alias("want")).where(F.col("upto") >= F.col("want")).orderBy(key).first())
+
+    keyed = hashes.withColumn("_b", F.shiftright("_h", 48))
+    bucket = reached(keyed.groupBy("_b").count(), "_b",
+                     F.ceil(F.lit(float(test_fraction)) * F.col("total").cast("double")))
+    if bucket is None:
+        return None
+    left = bucket["want"] - (bucket["upto"] - bucket["count"])
+    last = reached(keyed.where(F.col("_b") == bucket["_b"]).groupBy("_h").count(), "_h", F.lit(left))
+    return last["_h"], left - (last["upto"] - last["count"])
 
 
 def expand_copies(keys: DataFrame, piece: int = 100_000) -> DataFrame:
@@ -183,13 +179,24 @@ def expand_copies(keys: DataFrame, piece: int = 100_000) -> DataFrame:
 
 
 def sentiment_split(reviews: DataFrame, seed: int = 42, test_fraction: float = 0.1) -> DataFrame:
-    """Written reviews with train labels, split reproducibly: exactly ceil(0.1 × N) test rows."""
-    labels = star_labels_per_row(nonblank_reviews(reviews))
-    # Distinct rows with their copy counts are read by the histogram, the running
-    # counts and the expansion, so they are computed once.
-    keys = materialize(labels.groupBy("id", "review", "label").agg(F.count(F.lit(1)).alias("copies")))
-    split = _row_weighted_split(keys, seed, test_fraction)
-    return expand_copies(split).select("id", "review", "label", "split")
+    """Written reviews with train labels, split reproducibly: exactly ceil(0.1 × N) test rows.
+
+    Rows are ordered by a seeded hash, and the first ones are test rows. Rows are marked while they
+    are scanned, so no text is shuffled; only the copies of the row at the cut are counted and dealt.
+    """
+    h = F.xxhash64(F.lit(seed), F.col("id"), F.col("review"))
+    rows = star_labels_per_row(nonblank_reviews(reviews)).select("id", "review", "label", h.alias("_h"))
+    found = _test_cut(rows.select("_h"), test_fraction)
+    if found is None:
+        return rows.select("id", "review", "label", F.lit("train").alias("split"))
+    cut, taken = found
+    marked = rows.where(F.col("_h") != cut).select(
+        "id", "review", "label", F.when(F.col("_h") < cut, "test").otherwise("train").alias("split"))
+    same = rows.where(F.col("_h") == cut).groupBy("id", "review", "label").agg(F.count(F.lit(1)).alias("copies"))
+    upto = F.sum("copies").over(Window.orderBy("id", "review", "label"))
+    tests = F.least(F.col("copies"), F.greatest(F.lit(0), F.lit(taken) - (upto - F.col("copies"))))
+    dealt = expand_copies(same.withColumn("test_copies", tests.cast("bigint")))
+    return marked.unionByName(dealt.select("id", "review", "label", "split"))
 
 
 def sentiment_dataset(reviews: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradelens.operators import grades as G
 from gradelens.operators import rankings as R
+from gradelens.operators import tendencies as T
 from gradelens.sources.results import new_result, newest, publish
 from gradelens.sources.stats_csv import read_stats_table, write_stats_csv
 from gradelens.sources.tables import GRADE_SHEETS, load_table, materialize, new_output_dir
@@ -133,3 +135,24 @@ def subject_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best k rows whose course title names an AI subject."""
     s = _sheets(spark, data_dir)
     return R.subject_by_title(G.course_stats(s), s)
+
+
+def department_grade_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheets, students and mean grade of each department and year."""
+    return T.department_grade_trends(_sheets(spark, data_dir))
+
+
+def professor_grading_tendency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient and strict professors, measured against what their courses usually give."""
+    return T.professor_grading_tendency(_sheets(spark, data_dir))
+
+
+def predict_course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from all earlier years, save the model, and predict the sheets of the latest year."""
+    graded = materialize(T.graded_sheets(_sheets(spark, data_dir)))
+    latest = graded.agg(F.max("year")).first()[0] or ""
+    out = new_result(spark, "difficulty_model")
+    T.fit_difficulty(graded.where(F.col("year") < latest)).write.mode("errorifexists").parquet(out)
+    publish(spark, "difficulty_model", data_dir, out)
+    predicted = T.predict_difficulty(graded.where(F.col("year") == latest), spark.read.parquet(out))
+    return predicted.select("id", "course_code", "gpa", "predicted_gpa")

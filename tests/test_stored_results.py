@@ -43,7 +43,7 @@ def test_stats_are_found_by_another_session(spark, tiny):
 
 
 def test_typed_questions_search_the_stored_index(spark, tiny):
-    hits = retrieval.search_by_text(spark, tiny, 3)
+    hits = retrieval.search_reviews_by_text(spark, tiny, 3)
     assert newest(spark, "review_index", tiny)
     asked = spark.read.parquet(f"{tiny}/questions.parquet").select("query_id").distinct().count()
     assert hits.count() == 3 * asked
