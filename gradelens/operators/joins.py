@@ -1,4 +1,4 @@
-"""Joins of large tables, in which one key may own a third of the rows, to small keyed tables."""
+"""Keyed rows: removing repeats, and joins in which one key may own a third of the rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, for batches and streams.
+
+    Columns are named anew, as Spark cannot run ``exceptAll`` directly on ``dropDuplicates``.
+    """
+    return df.dropDuplicates([key]).select(*[F.col(f"`{c}`").alias(c) for c in df.columns])
+
+
 def join_spread(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "left",
                 salts: int = 32) -> DataFrame:
     """Join ``table``, which holds each ``key`` once, to ``rows``, splitting every key over tasks.

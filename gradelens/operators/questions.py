@@ -26,7 +26,7 @@ from gradelens.functions.text import (
     remove_ws,
     strip_ws,
 )
-from gradelens.operators.joins import join_spread
+from gradelens.operators.joins import join_spread, one_per_key
 
 # Keyword rules of the answering service, checked in this order after a course code.
 GRADE_COUNT_WORDS: tuple[str, ...] = ("how many",)
@@ -47,7 +47,7 @@ CODE_LENGTHS: tuple[int, ...] = (5, 6, 7)
 
 def distinct_questions(questions: DataFrame) -> DataFrame:
     """One row per query_id; repeated deliveries of a question are identical copies."""
-    return questions.dropDuplicates(["query_id"])
+    return one_per_key(questions, "query_id")
 
 
 def asked_code(text: str | Column) -> Column:

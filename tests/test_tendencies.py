@@ -60,3 +60,8 @@ def test_question_texts_are_not_shuffled(spark, tiny, job):
     tree = plan.split("== Initial Plan ==")[-1].splitlines()
     below = [tree[i + 1] for i, line in enumerate(tree) if "Exchange hashpartitioning" in line]
     assert below and all("query#" not in line for line in below)
+
+
+def test_results_can_be_subtracted_from_each_other(spark, tiny):
+    labels = Q.label_questions(spark.read.parquet(f"{tiny}/questions.parquet"))
+    assert labels.exceptAll(labels.where("query_id % 2 = 0")).count() == labels.where("query_id % 2 <> 0").count()
