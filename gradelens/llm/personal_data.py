@@ -3,8 +3,8 @@
 Plain forms are found by pattern. A character tagger (``tagger``), trained on such spans from the
 corpus and on the ways people rewrite them, adds spans that patterns miss, such as
 ``name [at] mail [dot] com``. It reads overlapping windows; of all spans it finds in a
-document, those that cover the most without overlapping each other or a plain form are kept, if
-their characters make sense for the kind.
+document whose characters make sense for the kind and that overlap no plain form, those that
+cover the most without overlapping each other are kept.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ _HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: What every sensible span holds: a digit, an @ or a rewritten one.
+_SIGNS = re.compile(r"[0-9@]+|[\[(] ?at ?[\])]")
+_HIDDEN = re.compile(r"[\w.%+-]+ ?[\[(] ?at ?[\])] ?[\w-]+(?:(?:\.| ?[\[(] ?dot ?[\])] ?)[\w-]+)+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 Span = tuple[str, int, int]
@@ -79,6 +82,14 @@ def _sensible(kind: str, text: str) -> bool:
     return 8 <= len(number) <= 15 and bool(re.fullmatch(r"(\+|00|\()[0-9 ()./-]+", text))
 
 
+def _fitted(span: Span, text: str) -> list[Span]:
+    """A tagged span, or the rewritten addresses that it touches, as the tagger may miss their ends by a few characters."""
+    kind, start, end = span
+    low = max(0, start - WINDOW)
+    around = _HIDDEN.finditer(text[low : end + WINDOW]) if kind == "email" else ()
+    return [(kind, low + m.start(), low + m.end()) for m in around if low + m.start() < end and start < low + m.end()] or [span]
+
+
 def rewritten(kind: str, text: str, way: int) -> str:
     """One of the ways in which people write such data to hide or to format it."""
     if kind == "email":
@@ -123,14 +134,14 @@ def train(docs: DataFrame) -> Tagger:
     return Tagger(2 * len(KINDS) + 1).fit(*training_windows([r.text for r in rows.orderBy("h", "doc_id").collect()]))
 
 
-def _tagged(model: Tagger, texts: list[str]) -> list[list[Span]]:
-    """Spans that the tagger finds in each text, reconciled over all its windows.
+def _tagged(model: Tagger, texts: list[str], known: list[list[Span]]) -> list[list[Span]]:
+    """Sensible spans apart from the ``known`` ones that the tagger finds in each text, reconciled over all its windows.
 
-    Every kind has digits or an @, so windows without either are skipped.
+    Windows without any of ``_SIGNS`` are skipped, as no span in them can be sensible.
     """
     where, windows = [], []
     for i, text in enumerate(texts):
-        starts = sorted({k * STRIDE for m in re.finditer("[0-9@]+", text) for k in range(
+        starts = sorted({k * STRIDE for m in _SIGNS.finditer(text) for k in range(
             max(0, (m.start() - WINDOW) // STRIDE + 1), (m.end() - 1) // STRIDE + 1)})
         where += [(i, s) for s in starts]
         windows += [np.pad(c := char_classes(text[s : s + WINDOW]), (0, WINDOW - len(c))) for s in starts]
@@ -143,7 +154,9 @@ def _tagged(model: Tagger, texts: list[str]) -> list[list[Span]]:
                     text = texts[i][start + a : start + b]
                     low = start + a + len(text) - len(text.lstrip())
                     found[i].add((KINDS[(tags[a] - 1) // 2], int(low), int(low + len(text.strip()))))
-    return [_reconciled(spans) for spans in found]
+    return [_reconciled({s for span in spans for s in _fitted(span, text) if _sensible(s[0], text[s[1] : s[2]])
+                         and not any(a < s[2] and s[1] < b for _, a, b in sure)})
+            for text, spans, sure in zip(texts, found, known, strict=True)]
 
 
 def _reconciled(spans: set[Span]) -> list[Span]:
@@ -171,10 +184,8 @@ def find(docs: DataFrame, model: Tagger) -> DataFrame:
             texts = (x or "" for x in map(pa.StringScalar.as_py, batch.column(1)))
             for _, group in groups_by_size(texts):
                 known = [plain_spans(t) if re.search("[0-9@]", t) else [] for t in group]
-                for text, sure, more in zip(group, known, _tagged(shared.value, group), strict=True):
-                    plain.append(sure)
-                    added.append([s for s in more if _sensible(s[0], text[s[1] : s[2]])
-                                  and not any(a < s[2] and s[1] < b for _, a, b in sure)])
+                plain += known
+                added += _tagged(shared.value, group, known)
             struct = lambda rows: pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in r] for r in rows], kind)
             yield pa.RecordBatch.from_arrays([batch.column(0), struct(plain), struct(added)], ["doc_id", "plain", "added"])
 

@@ -143,3 +143,14 @@ def test_personal_data_in_plain_and_rewritten_form(spark):
         want = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if valid[k](m[0])]
         assert [tuple(s) for s in r.plain] == want
         assert not any(a.start < b.end and b.start < a.end for a in r.added for b in r.plain)
+
+
+def test_rewritten_addresses_are_found_in_prose_without_digits(spark):
+    # Made-up addresses.
+    plain = [(k, f"{words(k, 30)} {a}.{b}@{c}.org {words(k + 99, 30)}") for k in range(200)
+             for a, b, c in [words(k + 300, 3).split()]]
+    hidden = ["mary.jones [at] mail [dot] com", "peter.smith(at)mail.com"]
+    docs = [(k, f"{words(k + 600, 40)} {hidden[k % 2]} {words(k + 700, 40)}") for k in range(40)]
+    found = personal_data.find(table(spark, docs), personal_data.train(table(spark, plain))).collect()
+    right = [any(docs[r.doc_id][1][s.start : s.end] == hidden[r.doc_id % 2] for s in r.added) for r in found]
+    assert sum(right) >= 36
