@@ -7,17 +7,19 @@ characters they read differ. Sampling some steps of the walk gives a key that su
 share. Several independent walks are repeated until the share of items that are found despite
 edits reaches the wanted recall, which is measured on edited copies of the items themselves.
 
-Walks start at words that their surroundings choose in documents and items alike, and lead
-through windows as long as the items. Bitmaps of fixed size hold the items' keys, so nearly all
-windows are dismissed while a document is read. The others are joined with the items and pass
-only if their exact edit distance does.
+Walks start at every place whose next bytes also occur in an item, and read only characters inside
+the item, so what surrounds a copy does not matter. Bitmaps of fixed size hold the items' keys
+after each sampled step, so nearly all walks end early while a document is read. The text around
+the others is joined with the items and passes only if its exact edit distance does.
 """
 
 from __future__ import annotations
 
 import random
+import warnings
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelens.llm.common import groups_by_size, stored
-from gradelens.llm.winnow import Rolling, local_minima, mix, word_bounds, word_hashes
+from gradelens.llm.winnow import BLOCK, mix
 
-#: Bits of each key bitmap (2 MB) and bytes of items that may be sent to every task.
+#: Bits of each key bitmap (2 MB) and bytes of keyed items that may be sent to every task.
 _SLOTS = 1 << 24
 SMALL_BENCHMARK = 32 << 20
-_REACH, _STEPS, _SAMPLES, _MOST_WALKS = 40, 80, 5, 24
-_RNG = np.random.default_rng(7)
-_MOVES = _RNG.integers(0, 2, (_MOST_WALKS, _STEPS, 256)).astype(np.int64)
-_READ = np.array([np.sort(_RNG.choice(_STEPS, _SAMPLES, replace=False)) for _ in range(_MOST_WALKS)])
+#: Bytes that must be equal where a walk starts: of 40 or more characters, a tenth of edits leaves such a run.
+_GRAM = 8
+_SAMPLES, _GAP, _MOST_WALKS = 6, 3, 64
+_REACH = 2 * _GRAM + _SAMPLES * _GAP
 
 
 def normal(text: str) -> bytes:
@@ -41,29 +43,61 @@ def normal(text: str) -> bytes:
     return b" ".join(text.lower().encode("utf-8", "surrogatepass").split())
 
 
-def _starts(data: bytes, spread: int) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offsets where walks start, and the hash of the two words there."""
-    low, high = word_bounds(data)
-    if len(low) < 2:
-        return low[:0], np.zeros(0, np.uint64)
-    pairs = Rolling(word_hashes(data, low, high)).grams(2)
-    at = local_minima(pairs, spread)
-    return low[at], pairs[at]
-
-
-def _keys(data: bytes, starts: np.ndarray, pairs: np.ndarray, walks: int) -> np.ndarray:
-    """One key per start and walk."""
-    text = np.frombuffer(data + bytes(_STEPS), np.uint8)
-    out = np.empty((len(starts), walks), np.uint64)
-    for walk in range(walks):
-        at, key = starts.copy(), pairs + np.uint64(walk + 1)
-        for step in range(int(_READ[walk][-1]) + 1):
-            seen = text[at]
-            if step in _READ[walk]:
-                key = mix(key * np.uint64(257) + seen)
-            at += _MOVES[walk, step][seen]
-        out[:, walk] = key
-    return out
+def _grams(data: bytes) -> np.ndarray:
+    """A hash of the ``_GRAM`` bytes from every offset on."""
+    out = np.empty(len(data), np.uint64)
+    for shift in range(min(_GRAM, len(data))):
+        count = len(out[shift::_GRAM])
+        out[shift::_GRAM] = np.frombuffer(data[shift:] + bytes(_GRAM), "<u8", count)
+    return mix(out * np.uint64(0x9E3779B97F4A7C15))
+
+
+@lru_cache(maxsize=_MOST_WALKS)
+def _walk(number: int) -> tuple[np.ndarray, list[int]]:
+    """Whether a walk moves on, by step and character, and the steps that it samples."""
+    rng = np.random.default_rng((7, number))
+    return (rng.integers(0, 2, (_SAMPLES * _GAP, 256)).astype(np.int64),
+            [_GAP * i + int(rng.integers(_GAP)) for i in range(_SAMPLES)])
+
+
+def _walked(data: bytes, starts: np.ndarray, grams: np.ndarray, number: int,
+            known: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Starts, keys and ends of the text read so far, at the start and after each sample; only ``known`` keys go on."""
+    moves, samples = _walk(number)
+    text = np.frombuffer(data + bytes(_REACH), np.uint8)
+    at, keys = starts + _GRAM, grams
+    yield starts, keys, at
+    for step in range(samples[-1] + 1):
+        seen = text[at]
+        if step in samples:
+            keys = mix((keys + np.uint64(number + 1)) * np.uint64(257) + seen)
+            if known is not None:
+                some = known[_slot(keys)]
+                starts, keys, at, seen = starts[some], keys[some], at[some], seen[some]
+            yield starts, keys, at + 1
+        at = at + moves[step][seen]
+
+
+def _item_keys(data: bytes, number: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """An item's keys for one walk, those on the way to them, and their samples, which are fewer in short items."""
+    starts = np.arange(max(0, len(data) - _GRAM + 1))
+    steps = [(keys, ends <= len(data)) for _, keys, ends in _walked(data, starts, _grams(data)[: len(starts)], number)]
+    while len(steps) > 1 and not steps[-1][1].any():
+        steps.pop()
+    inside = steps[-1][1]
+    return steps[-1][0][inside], np.concatenate([keys[inside] for keys, _ in steps]), len(steps) - 1
+
+
+def _hits(data: bytes, walks: int, fewest: int, known: np.ndarray, full: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Offsets in a text whose walks have keys of items after ``fewest`` or more samples, and these keys."""
+    for low in range(0, len(data), BLOCK):
+        part = data[low : low + BLOCK + _REACH]
+        grams = _grams(part)[:BLOCK]
+        starts = np.flatnonzero(known[_slot(grams)])
+        for number in range(walks):
+            for left, keys, _ in islice(_walked(part, starts, grams[starts], number, known), fewest, None):
+                hit = full[_slot(keys)]
+                yield left[hit] + low, keys[hit]
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -103,15 +137,17 @@ def _edited(text: str, share: float, rng: random.Random) -> str:
     return "".join(chars)
 
 
-def walks_needed(items: list[str], spread: int, edits: float, recall: float) -> int:
-    """Walks after which the wanted share of edited ``items`` share a key with the original."""
-    rng, first = random.Random(5), []
-    for item in items:
-        a, b = normal(item), normal(_edited(item, edits, rng))
-        keys = [_keys(x, *_starts(x, spread), _MOST_WALKS) for x in (a, b)]
-        first.append(next((w for w in range(_MOST_WALKS) if np.isin(keys[0][:, w], keys[1][:, w]).any()), _MOST_WALKS))
-    wanted = sorted(first)[min(len(first) - 1, int(recall * len(first)))] if first else 0
-    return min(_MOST_WALKS, max(4, wanted + 1))
+def walks_needed(items: list[str], edits: float, recall: float) -> int:
+    """Walks after which the wanted share of edited ``items``, amid other text, share a key with the original."""
+    rng, walks = random.Random(5), 0
+    missed = [(normal(t), normal(f"{t[::-1]} {_edited(t, edits, rng)} {t[::-1]}")) for t in items]
+    while len(missed) > (1 - recall) * len(items) and walks < _MOST_WALKS:
+        missed = [(item, text) for item, text in missed if not np.isin(_item_keys(item, walks)[0], np.concatenate(
+            [keys for _, keys, _ in _walked(text, np.arange(len(text)), _grams(text), walks)])).any()]
+        walks += 1
+    if len(missed) > (1 - recall) * len(items):
+        warnings.warn(f"{walks} walks find only {1 - len(missed) / len(items):.0%} of edited items", stacklevel=2)
+    return max(1, walks)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, recall: float = 0.95,
@@ -120,46 +156,38 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, reca
 
     An item is contained if at most ``edits`` of its length in edits turn it into a part of the
     document; case and the kind of blanks don't count. Null, blank and very short items (under
-    ``least_chars``) are in no document. ``text_hash`` tells rows with equal ids apart. Both
+    ``least_chars``, at least 8) are in no document. ``text_hash`` tells rows with equal ids apart. Both
     tables may be empty. The recall is aimed at for items whose edits are spread evenly; items
     that are contained unchanged are always found.
     """
     items = stored(benchmark.select(F.col("item_id").alias("item_id"), F.col("text").alias("item"))
                    .where(F.length(F.trim("item")) >= least_chars).distinct(), "benchmark_items")
-    about = items.agg(F.sum(F.octet_length("item")), F.max(F.octet_length("item")),
-                      F.min(F.size(F.split(F.trim("item"), r"\s+")))).first()
-    total, longest, words = (x or 0 for x in about)
-    spread = max(1, min(12, words // 2))
+    longest = items.agg(F.max(F.octet_length("item"))).first()[0] or 0
     tried = [r.item for r in items.orderBy(F.xxhash64("item")).limit(200).collect()]
-    walks = walks_needed(tried, spread, edits, recall)
+    walks = walks_needed(tried, edits, recall)
 
     def item_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for item_id, item in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                data = normal(item)
-                starts, pairs = _starts(data, spread)
-                inside = starts + _REACH <= len(data)
-                inside |= not inside.any()
-                keys = _keys(data, starts[inside], pairs[inside], walks)
-                rows += [(item_id, data.decode("utf-8", "replace"), k, int(p)) for p, ks in
-                         zip(pairs[inside].view(np.int64), keys.view(np.int64).tolist(), strict=True) for k in ks]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
-                                                 ["item_id", "item", "key", "pair"])
+            texts = [normal(t) for t in batch.column(1).to_pylist()]
+            found = [list(zip(*(_item_keys(t, w) for w in range(walks)), strict=True)) for t in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([t.decode("utf-8", "replace") for t in texts], pa.string()),
+                 *(pa.array([np.unique(np.concatenate(f[i])).view(np.int64) for f in found], pa.list_(pa.int64())) for i in (0, 1)),
+                 pa.array([min(f[2]) for f in found], pa.int64())], ["item_id", "item", "full", "known", "samples"])
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    keyed = stored(items.mapInArrow(item_keys, f"item_id {id_type}, item string, key long, pair long").distinct(), "item_keys")
+    keyed = stored(items.mapInArrow(item_keys, f"item_id {id_type}, item string, full array<long>, known array<long>, samples long"), "item_keys")
+    total, fewest = (x or 0 for x in keyed.agg(F.sum(F.octet_length("item") * F.size("full").cast("long")), F.min("samples")).first())
     maps = {}
-    for name in ("pair", "key"):
+    for name in ("full", "known"):
         used = np.zeros(_SLOTS, bool)
-        slot = F.shiftrightunsigned(name, 40)
-        used[[r[0] for r in keyed.select(slot).distinct().toLocalIterator()]] = True  # never more than the bitmap has bits
+        slots = keyed.select(F.explode(name).alias("key")).select(F.shiftrightunsigned("key", 40)).distinct()
+        used[[r[0] for r in slots.toLocalIterator()]] = True  # never more than the bitmap has bits
         maps[name] = np.packbits(used)
-    known = docs.sparkSession.sparkContext.broadcast(maps)
+    sent = docs.sparkSession.sparkContext.broadcast(maps)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair_map, key_map = (np.unpackbits(known.value[n]).view(bool) for n in ("pair", "key"))
+        known, full = (np.unpackbits(sent.value[n]).view(bool) for n in ("known", "full"))
         reach = int(longest * (1 + edits)) + 1
         for batch in batches:
             ids, hashes = batch.column(0).to_pylist(), batch.column(1).to_pylist()
@@ -167,17 +195,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, reca
             for first, group in groups_by_size(texts):
                 parts = [normal(t) for t in group]
                 data, limits = b"\n".join(parts), np.cumsum([0, *(len(p) + 1 for p in parts)])
-                starts, pairs = _starts(data, spread)
-                some = pair_map[_slot(pairs)]
-                starts, pairs = starts[some], pairs[some]
-                keys = _keys(data, starts, pairs, walks)
-                hit = key_map[_slot(keys)]
-                rows = []
-                for i in np.flatnonzero(hit.any(axis=1)):
-                    doc = int(np.searchsorted(limits, starts[i], "right")) - 1
-                    part = data[max(limits[doc], starts[i] - reach) : min(limits[doc + 1] - 1, starts[i] + reach)]
-                    rows.append((ids[first + doc], hashes[first + doc], keys[i][hit[i]].view(np.int64),
-                                 part.decode("utf-8", "replace")))
+                found = sorted((place, key) for places, keys in _hits(data, walks, fewest, known, full)
+                               for place, key in zip(places.tolist(), keys.view(np.int64).tolist(), strict=True))
+                near: list[tuple[int, int, int, set[int]]] = []  # document, first and last place, keys
+                for place, key in found:
+                    if not near or place >= min(near[-1][1] + reach, limits[near[-1][0] + 1]):
+                        near.append((int(np.searchsorted(limits, place, "right")) - 1, place, place, set()))
+                    doc, start, _, keys = near[-1]
+                    keys.add(key)
+                    near[-1] = doc, start, place, keys
+                rows = [(ids[first + doc], hashes[first + doc], list(keys),
+                         data[max(limits[doc], start - reach) : min(limits[doc + 1] - 1, end + reach)].decode("utf-8", "replace"))
+                        for doc, start, end, keys in near]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                         zip(*rows, strict=True), kinds, strict=True)], ["doc_id", "text_hash", "keys", "part"])
@@ -192,7 +221,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, reca
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string()]
     near = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text").mapInArrow(
         windows, "doc_id long, text_hash long, keys array<long>, part string").withColumn("key", F.explode("keys")).drop("keys")
-    one_side = keyed.select("item_id", "item", "key").distinct()
+    one_side = keyed.select("item_id", "item", F.explode("full").alias("key"))
     pairs = near.join(F.broadcast(one_side) if total <= SMALL_BENCHMARK else one_side, "key")
     return (pairs.select("doc_id", "text_hash", "item_id", "item", "part").mapInArrow(
         verify, f"doc_id long, text_hash long, item_id {id_type}, item string, distance long")

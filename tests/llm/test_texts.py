@@ -88,6 +88,24 @@ def test_edited_benchmark_items_are_found_and_clean_text_is_not(spark):
     assert decontamination.leaked_items(table(spark, []), benchmark).count() == 0
 
 
+def test_benchmark_items_with_a_tenth_of_edits_are_found(spark):
+    rng = random.Random(4)
+    items = [(k, words(100 + k, 18)) for k in range(100)]
+    docs = [(k, f"{words(300 + k, 60)} {decontamination._edited(t, 0.09, rng)} {words(500 + k, 60)}") for k, t in items]
+    found = decontamination.leaked_items(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} <= {(k, k) for k in range(100)}
+    assert len(found) >= 95
+
+
+def test_short_and_undivided_benchmark_items_are_found_unchanged(spark):
+    rng = random.Random(8)
+    signs = lambda n: "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(n))
+    items = [(k, signs(40 + k) if k % 2 else words(k, 40)[: 41 + k // 2].strip().ljust(41, "e")) for k in range(30)]
+    docs = [(k, f"{signs(30)}{t}{signs(30)}" if k % 2 else f"{words(60 + k, 30)} {t} {words(90 + k, 30)}") for k, t in items]
+    found = decontamination.leaked_items(table(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(k, k, 0) for k in range(30)}
+
+
 def test_cross_parsing_counts_longest_matches():
     model = language.train({"x": ["abcabd"], "y": ["zzzz"]})
     weights = np.log2([6, 4])
