@@ -87,12 +87,21 @@ class LanguageModel:
         return np.add.reduceat(phrases, first, axis=1).T * self.weights
 
 
+def _shares(texts: list[str], chars: int) -> str:
+    """The starts of all texts in up to ``chars`` characters; what short texts leave is shared by the longer ones."""
+    parts, left = [], chars
+    for i, text in enumerate(sorted(texts, key=len)):
+        parts.append(text[: max(0, left // (len(texts) - i) - 1)])
+        left -= len(parts[-1]) + 1
+    return "\n".join(parts)
+
+
 def train(labelled: dict[str, list[str]], chars: int = 40_000, alphabet: int = 100) -> LanguageModel:
-    """Build the model from texts by language, using the first ``chars`` characters of each list.
+    """Build the model from texts by language, using ``chars`` characters of each list, spread over its texts.
 
     The ``alphabet`` most frequent letters are told apart; all others count as one.
     """
-    texts = {k: "\n".join(v)[:chars].lower() for k, v in sorted(labelled.items())}
+    texts = {k: _shares(v, chars).lower() for k, v in sorted(labelled.items())}
     counts: dict[str, int] = {}
     for text in texts.values():
         for c in filter(str.isalpha, text):

@@ -112,6 +112,13 @@ def test_cross_parsing_counts_longest_matches():
     assert np.allclose(model.costs(["abdabcab", "zzzzz"]) / weights, [[1, 8], [5, 1]])
 
 
+def test_one_long_document_does_not_make_up_a_language():
+    # Made-up texts; the first is one line over and over.
+    model = language.train({"x": ["zq zq " * 20_000, *(words(k, 400) for k in range(9))], "y": ["vwxyz " * 900]})
+    junk = language.train({"x": ["zq zq " * 20_000], "y": ["vwxyz " * 900]})
+    assert model.costs([words(50, 200)])[0, 0] < 0.7 * junk.costs([words(50, 200)])[0, 0]
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.train(language.labelled_sample(docs, ~held_out("doc_id")))
