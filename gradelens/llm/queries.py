@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from gradelens.llm import (
     decontamination,
     exact_dedup,
+    fill_in_middle,
     jaccard,
     language,
     packing,
     quality,
     suffix_array_dedup,
     suffix_tree_dedup,
+    token_counts,
     toxicity,
 )
 from gradelens.llm.common import documents, held_out
@@ -103,3 +105,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     model = quality.train(docs.where(~held_out("doc_id")), load_table(spark, data_dir, "labels"))
     return quality.score(docs, model).withColumn("held_out", held_out("doc_id"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a sequence of 2,048 tokens."""
+    counts = token_counts.count_tokens(documents(spark, data_dir), tokenizer_file())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as digests of the new and the restored text."""
+    texts = fill_in_middle.fill_in_middle(documents(spark, data_dir))
+    return texts.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
