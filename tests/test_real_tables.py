@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from gradelens.plans import advice, questions, retrieval, reviews, sentiment, streams
 from gradelens.sources.tables import load_table
+from tables import data_root
 
 WHICH = ["sf0.01", "odd"]
 
 
 def folder(which):
-    from conftest import data_root
-
     return f"{data_root()}/{which}"
 
 
