@@ -1,15 +1,16 @@
 """How many tokens every text has, without keeping the tokens.
 
-Texts are encoded in batches of about equal bytes, and only the counts leave the Python workers.
-Long texts are first split where no token can cross, so one document never fills a batch by itself
-and memory stays level however long it is.
+No token crosses a single blank between two words, so texts are split there and every distinct piece
+is encoded once, in batches of about equal bytes; only counts leave the Python workers. A worker
+remembers the counts of the pieces it has seen. Long texts pass in parts, so one document never
+fills a worker's memory.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,55 +18,79 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: UTF-8 bytes that one call of the tokenizer gets, and characters of the parts of a long text.
+from gradelens.llm.common import STEP_CHARS, groups_by_size
+
+#: UTF-8 bytes that one call of the tokenizer gets, and bytes of remembered pieces and counts in a worker.
 BATCH_BYTES = 1 << 20
-PART_CHARS = 1 << 18
-#: A single blank between letters or digits: tokens begin there, and no special string ends there.
-_BREAK = re.compile(r"(?<=\w) (?=\w)")
+REMEMBERED_BYTES = 150 << 20
+_ENTRY_BYTES = 150
+#: Where texts are split, and what shows that other blanks than these are in a text.
+_BREAK = re.compile(r"(?<=\S) (?=\S)")
+_OTHER_BLANKS = re.compile(r"\s\s|^\s|\s\Z")
+
+
+class TokenCounter:
+    """Counts tokens piece by piece; ``lead`` is what of a break belongs to the piece after it."""
+
+    def __init__(self, definition: bytes, kind: str) -> None:
+        self.known: dict[str, int] = {}
+        self.size = 0
+        if kind == ".model":
+            from sentencepiece import SentencePieceProcessor
+
+            model = SentencePieceProcessor(model_proto=definition)
+            self.lead = ""  # the library puts a blank before every text itself
+            self.count = lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
+            return
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.lead = " "
+        self.count = lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def pieces(self, text: str) -> list[str]:
+        first, *rest = (_BREAK.split if _OTHER_BLANKS.search(text) else lambda t: t.split(" "))(text)
+        return [first, *(self.lead + piece for piece in rest)] if self.lead else [first, *rest]
+
+    def __call__(self, texts: list[str]) -> list[int]:
+        split = [self.pieces(t) for t in texts]
+        if self.size > REMEMBERED_BYTES:
+            self.known, self.size = {}, 0
+        for some in _batches(p for p in set().union(*split) if p not in self.known):
+            self.known.update(zip(some, self.count(some), strict=True))
+            self.size += sum(map(len, some)) + _ENTRY_BYTES * len(some)
+        return [sum(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
 @lru_cache(maxsize=1)
-def _counter(definition: bytes, kind: str) -> tuple[Callable[[list[str]], list[int]], int]:
-    """Counts the tokens of texts; also how many characters of a break the next part leaves out."""
-    if kind == ".model":
-        from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_proto=definition)
-        return lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)], 1  # puts a blank before every text
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], 0
+def _counter(definition: bytes, kind: str) -> TokenCounter:
+    """One per worker process, so that later tasks find the pieces of earlier ones."""
+    return TokenCounter(definition, kind)
 
 
-def parts(text: str, skip: int = 0, limit: int = PART_CHARS) -> Iterator[str]:
-    """``text`` in parts of about ``limit`` characters that can be encoded apart.
-
-    Later parts leave out ``skip`` characters of the blank that they start with. Text without a
-    blank between letters or digits stays whole.
-    """
+def _parts(text: str, lead: str, limit: int = STEP_CHARS) -> Iterator[str]:
+    """``text`` in parts of about ``limit`` characters that end at breaks; without a break it stays whole."""
     start = 0
     while len(text) - start > limit and (found := _BREAK.search(text, start + limit)):
         yield text[start : found.start()]
-        start = found.start() + skip
+        start = found.end() - len(lead)
     yield text[start:]
 
 
-def _batches(texts: Iterator[tuple[int, str]], limit: int) -> Iterator[tuple[list[int], list[str]]]:
-    """Rows and texts in groups of about ``limit`` UTF-8 bytes."""
-    rows, group, size = [], [], 0
-    for row, text in texts:
-        rows.append(row)
+def _batches(texts: Iterator[str]) -> Iterator[list[str]]:
+    """Groups of about ``BATCH_BYTES`` UTF-8 bytes."""
+    group, size = [], 0
+    for text in texts:
         group.append(text)
-        size += len(text) if text.isascii() else len(text.encode())
-        if size >= limit:
-            yield rows, group
-            rows, group, size = [], [], 0
+        size += len(text.encode())
+        if size >= BATCH_BYTES:
+            yield group
+            group, size = [], 0
     if group:
-        yield rows, group
+        yield group
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -81,13 +106,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     kind = os.path.splitext(tokenizer_file)[1]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted, skip = _counter(definition, kind)
+        counted = _counter(definition, kind)
         for batch in batches:
-            found = [0] * batch.num_rows
-            texts = ((i, part) for i, t in enumerate(batch.column(1)) if t.is_valid for part in parts(t.as_py(), skip))
-            for rows, group in _batches(texts, BATCH_BYTES):
-                for row, n in zip(rows, counted(group), strict=True):
-                    found[row] += n
+            found: list[int] = []
+            texts = (x or "" for x in map(pa.StringScalar.as_py, batch.column(1)))
+            for _, group in groups_by_size(texts):
+                found += counted(group) if len(group) > 1 else [sum(counted([p])[0] for p in _parts(group[0], counted.lead))]
             size = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), size, pa.array(found, pa.int64())],
                                              ["doc_id", "n_bytes", "n_tokens"])

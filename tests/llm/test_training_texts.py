@@ -52,13 +52,13 @@ def test_token_counts_equal_the_library_on_whole_texts(spark, name):
 def test_parts_of_a_text_have_the_tokens_of_the_whole(name):
     count = whole_count(tokenizer_path(name))
     with open(tokenizer_path(name), "rb") as f:
-        counted, skip = token_counts._counter(f.read(), os.path.splitext(name)[1])
+        counted = token_counts.TokenCounter(f.read(), os.path.splitext(name)[1])
     rng = random.Random(3)
     for k in range(60):
         text = "".join(rng.choice([words(k, 2), *ODD_TEXTS, " ", ".", "'s", "7", "é"]) + rng.choice(["", " "]) for _ in range(60))
-        parts = list(token_counts.parts(text, skip, 20))
+        parts = list(token_counts._parts(text, counted.lead, 20))
         assert len(parts) > 5
-        assert sum(counted(parts)) == count(text)
+        assert sum(counted(parts)) == count(text) == counted([text])[0]
 
 
 def test_documents_over_the_limit_are_marked(spark, tmp_path):
