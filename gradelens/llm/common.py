@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,26 @@ def held_out(doc_id: str | Column) -> Column:
     return F.crc32(text.cast("binary")) % 5 == 0
 
 
+_held: dict[str, object] = {}
+
+
+def held(name: str, make: Callable[[], object]) -> object:
+    """A large object that later tasks of a worker process use again.
+
+    A worker holds one at a time, and tasks of other jobs ``let_go`` of it, so jobs that follow each other
+    in one session don't add up.
+    """
+    if name not in _held:
+        let_go()
+        _held[name] = make()
+    return _held[name]
+
+
+def let_go() -> None:
+    """Free what an earlier job left in this worker."""
+    _held.clear()
+
+
 def groups_by_size(texts: Iterable[str], limit: int = STEP_CHARS) -> Iterator[tuple[int, list[str]]]:
     """Runs of consecutive texts of about ``limit`` characters, each with the index of its first text."""
     start, group, size = 0, [], 0

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.llm.common import groups_by_size, sorted_groups, stored
+from gradelens.llm.common import groups_by_size, let_go, sorted_groups, stored
 from gradelens.llm.components import components
 from gradelens.llm.winnow import Rolling, word_bounds, word_hashes
 
@@ -96,6 +96,7 @@ def _prepared(docs: DataFrame, words: int, percent: int) -> DataFrame:
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             rows = []

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradelens.llm.common import groups_by_size
+from gradelens.llm.common import groups_by_size, let_go
 
 UNKNOWN = "und"
 SCHEMA = "doc_id long, lang_pred string, score double"
@@ -168,6 +168,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by languages * chars
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         model = shared.value
         for batch in batches:
             texts = (x or "" for x in map(pa.StringScalar.as_py, batch.column(1)))
@@ -185,6 +186,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             texts = [x.as_py() or "" for x in batch.column("text")]
             names = [n for _, group in groups_by_size(texts) for n, _ in predictions(shared.value, group)]

@@ -14,16 +14,15 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradelens.llm.common import STEP_CHARS, groups_by_size, stored, whole_words
+from gradelens.llm.common import STEP_CHARS, groups_by_size, held, stored, whole_words
 
-PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Words whose ids a worker remembers, in two halves; the half that was not used lately makes room.
 CACHED_WORDS = 700_000
 
@@ -58,12 +57,6 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    """One per worker process, so that later tasks find the words of earlier ones."""
-    return WordTokenizer(definition)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
                      with_ids: bool = False) -> DataFrame:
     """Every document's ids, followed by ``end_id``, in pieces of at most ``capacity``.
@@ -73,11 +66,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()  # a few MB at most, sent with the tasks: executors need no such file
+    digest = zlib.crc32(definition.encode())
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _tokenizer(definition)
+        encode = held(f"words {digest}", lambda: WordTokenizer(definition))
         for batch in batches:
             ids = batch.column(0).to_pylist()
             texts = (x or "" for x in map(pa.StringScalar.as_py, batch.column(1)))
@@ -93,7 +87,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary()][: 5 + with_ids]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()][: 5 + with_ids]
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + with_ids]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + ", ids binary" * with_ids)
 

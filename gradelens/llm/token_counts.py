@@ -11,14 +11,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.llm.common import STEP_CHARS, groups_by_size
+from gradelens.llm.common import STEP_CHARS, groups_by_size, held
 
 #: UTF-8 bytes that one call of the tokenizer gets, and bytes of remembered pieces and counts in a worker.
 BATCH_BYTES = 1 << 20
@@ -65,12 +65,6 @@ class TokenCounter:
         return [sum(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
-@lru_cache(maxsize=1)
-def _counter(definition: bytes, kind: str) -> TokenCounter:
-    """One per worker process, so that later tasks find the pieces of earlier ones."""
-    return TokenCounter(definition, kind)
-
-
 def _parts(text: str, lead: str, limit: int = STEP_CHARS) -> Iterator[str]:
     """``text`` in parts of about ``limit`` characters that end at breaks; without a break it stays whole."""
     start = 0
@@ -103,10 +97,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     with open(tokenizer_file, "rb") as f:
         definition = f.read()  # a few MB at most, sent with the tasks: executors need no such file
-    kind = os.path.splitext(tokenizer_file)[1]
+    kind, digest = os.path.splitext(tokenizer_file)[1], crc32(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = _counter(definition, kind)
+        counted = held(f"counts {digest}", lambda: TokenCounter(definition, kind))
         for batch in batches:
             found: list[int] = []
             texts = (x or "" for x in map(pa.StringScalar.as_py, batch.column(1)))
