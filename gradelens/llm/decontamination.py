@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelens.llm.common import groups_by_size, stored
+from gradelens.llm.common import groups_by_size, let_go, stored
 from gradelens.llm.winnow import BLOCK, mix
 
 #: Bits of each key bitmap (2 MB) and bytes of keyed items that may be sent to every task.
@@ -36,6 +36,8 @@ SMALL_BENCHMARK = 32 << 20
 _GRAM = 8
 _SAMPLES, _GAP, _MOST_WALKS = 6, 3, 64
 _REACH = 2 * _GRAM + _SAMPLES * _GAP
+#: Characters of the substrings that tell most texts apart before edits are counted.
+_SHORT = 6
 
 
 def normal(text: str) -> bytes:
@@ -104,7 +106,25 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(40)).astype(np.int64)
 
 
+@lru_cache(maxsize=4)
+def _short(text: str) -> frozenset[str]:
+    return frozenset(text[i : i + _SHORT] for i in range(len(text) - _SHORT + 1))
+
+
 @lru_cache(maxsize=4096)
+def distance_up_to(item: str, text: str, most: int) -> int | None:
+    """``edit_distance_within`` if it is at most ``most``, else None.
+
+    An edit changes at most ``_SHORT`` substrings of that length, so most pairs are told apart by
+    the number they share.
+    """
+    known, count = _short(text), len(item) - _SHORT + 1
+    if sum(item[i : i + _SHORT] in known for i in range(count)) < count - _SHORT * most:
+        return None
+    found = edit_distance_within(item, text)
+    return found if found <= most else None
+
+
 def edit_distance_within(item: str, text: str) -> int:
     """Fewest edits that turn ``item`` into some part of ``text`` (Myers' bit vectors)."""
     if item in text:
@@ -187,6 +207,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, reca
     sent = docs.sparkSession.sparkContext.broadcast(maps)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         known, full = (np.unpackbits(sent.value[n]).view(bool) for n in ("known", "full"))
         reach = int(longest * (1 + edits)) + 1
         for batch in batches:
@@ -213,7 +234,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, reca
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [edit_distance_within(*x) for x in zip(*(batch.column(n).to_pylist() for n in ("item", "part")), strict=True)]
+            found = [distance_up_to(item, part, int(len(item) * edits)) for item, part in zip(
+                *(batch.column(n).to_pylist() for n in ("item", "part")), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in ("doc_id", "text_hash", "item_id", "item")), pa.array(found, pa.int64())],
                 ["doc_id", "text_hash", "item_id", "item", "distance"])
@@ -225,6 +247,6 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, reca
     pairs = near.join(F.broadcast(one_side) if total <= SMALL_BENCHMARK else one_side, "key")
     return (pairs.select("doc_id", "text_hash", "item_id", "item", "part").mapInArrow(
         verify, f"doc_id long, text_hash long, item_id {id_type}, item string, distance long")
-        .where(F.col("distance") <= F.floor(F.length("item") * edits))
+        .where("distance is not null")
         .groupBy("doc_id", "text_hash", "item_id").agg(F.min("distance").alias("distance"))
         .select("doc_id", "item_id", "distance", "text_hash"))
