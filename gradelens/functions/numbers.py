@@ -50,8 +50,10 @@ def star_value(c: str | Column) -> Column:
 
 
 def star_decimal(c: str | Column) -> Column:
-    """Star rating as an exact decimal (8 fractional digits), NULL when not valid."""
-    return F.when(star_value(c).isNotNull(), star_text(c).try_cast("decimal(24,8)"))
+    """Star rating as an exact decimal; NULL when not valid or not exact below 10^16 with 8 fractional digits."""
+    text = F.when(star_value(c).isNotNull(), star_text(c))
+    exact = text.try_cast("decimal(24,8)")
+    return F.when(exact == text.try_cast("decimal(38,20)"), exact)
 
 
 def round_binary(x: Column, places: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gradelens.functions.numbers import half_even_quotient, star_decimal, star_value
+from gradelens.functions.numbers import half_even_quotient, round_binary, star_decimal, star_value
 from gradelens.functions.text import compact_code, has_text, strip_ws
 
 # The spreadsheet reader's missing-value tokens: a cell whose whole text is one of
@@ -100,14 +100,17 @@ def course_avg_rating(reviews: DataFrame, strict: bool = False,
 
     Every row counts, blank text and repeated rows included. Invalid stars are
     skipped; with ``strict`` any invalid or blank star makes the course's rating NULL.
+    Courses with a star from 10^16 on or with more than 8 fractional digits get the mean of doubles.
     """
     keyed = (review_course_key(reviews.select(key_col, star_col), key_col)
              .where(F.col("course_code").isNotNull() & (F.col("course_code") != ""))
-             .select("course_code", star_decimal(star_col).alias("star")))
+             .select("course_code", star_decimal(star_col).alias("star"), star_value(star_col).alias("value")))
     agg = keyed.groupBy("course_code").agg(
-        F.sum("star").alias("total"), F.count("star").alias("n"), F.count(F.lit(1)).alias("rows"))
+        F.sum("star").alias("total"), F.count("star").alias("exact"), F.count("value").alias("n"),
+        F.avg("value").alias("mean"), F.count(F.lit(1)).alias("rows"))
     hundredths = half_even_quotient(F.col("total") * 100, F.col("n"))
-    rating = hundredths / 100.0
+    rating = F.when(F.col("exact") == F.col("n"), hundredths / 100.0).otherwise(
+        F.when(F.abs("mean") < 1e12, round_binary(F.col("mean"), 2)).otherwise(F.col("mean")))
     if strict:
         rating = F.when(F.col("n") == F.col("rows"), rating)
     return agg.select("course_code", rating.alias("avg_star"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gradelens.operators.reviews import MISSING_TOKENS, normalize_missing_cells
+from gradelens.sources.tables import COURSE_REVIEWS, GRADE_SHEETS, load_table, new_output_dir, table_path
 
 
 def read_raw_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataFrame:
@@ -16,13 +19,19 @@ def read_raw_csv(spark: SparkSession, path: str, tokens=MISSING_TOKENS) -> DataF
     and run the jobs on that.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("multiLine", True).option("quote", '"').option("escape", '"')
+           .option("multiLine", True).option("lineSep", "\n").option("quote", '"').option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     return normalize_missing_cells(raw, tokens)
 
 
-def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
-    """Convert a CSV export to a Parquet table once; returns the Parquet table."""
-    read_raw_csv(spark, csv_path).write.mode("errorifexists").parquet(parquet_path)
-    return spark.read.parquet(parquet_path)
+def load_exports(spark: SparkSession, csv_dir: str, tables: Sequence[str] = (GRADE_SHEETS, COURSE_REVIEWS)) -> dict[str, DataFrame]:
+    """Load the exports ``<table>.csv`` of a folder, each converted to Parquet once, in the shared folder.
+
+    An export may be one file or a folder of files. A cell that spans lines keeps a file from being
+    split, so each is read by one task; later jobs read the Parquet tables in parallel.
+    """
+    out = new_output_dir(spark, "exports")
+    for table in tables:
+        read_raw_csv(spark, f"{csv_dir.rstrip('/')}/{table}.csv").write.parquet(table_path(out, table))
+    return {table: load_table(spark, out, table) for table in tables}

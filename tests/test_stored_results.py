@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from gradelens.functions.numbers import star_decimal
+from gradelens.operators.reviews import course_avg_rating
+from gradelens.operators.sentiment import pros_cons
 from gradelens.plans import grades, questions, retrieval, sentiment, streams
 from gradelens.sources.results import newest
 
@@ -65,3 +67,18 @@ def test_approximate_search_keeps_its_recall_on_a_small_table(spark, tiny):
 def test_large_stars_stay_exact(spark):
     stars = spark.createDataFrame([("1000000000000",), ("9999999999999999.5",)], "star string")
     assert [str(r[0]) for r in stars.select(star_decimal("star")).collect()] == ["1000000000000.00000000", "9999999999999999.50000000"]
+
+
+def test_ratings_count_stars_of_any_size(spark):
+    rows = [("a b1", "4"), ("AB1", "1e17"), ("X", "4.123456789"), ("X", " 4.1 "), ("Y", "3.125"), ("Y", "bad"), ("Z", "x"), ("W", "1e300")]
+    reviews = spark.createDataFrame(rows, "interaction_type string, overall_star string")
+    found = {r.course_code: r.avg_star for r in course_avg_rating(reviews).collect()}
+    assert found == {"AB1": 5e16 + 2, "X": 4.11, "Y": 3.12, "Z": None, "W": 1e300}
+
+
+def test_reviews_without_text_take_no_place_among_the_pros(spark):
+    # Made-up reviews.
+    hits = spark.createDataFrame([(1, k + 1, k, t) for k, t in enumerate([None, "a", "", "b", "c"])],
+                                 "query_id long, rank int, id long, review string")
+    labels = spark.createDataFrame([(k, "POSITIVE") for k in range(5)], "id long, eval_label string")
+    assert [tuple(r) for r in pros_cons(hits, labels).collect()] == [(1, ["a", "", "b"], [])]
