@@ -97,14 +97,25 @@ def label_questions_planner(questions: DataFrame) -> DataFrame:
     return distinct_questions(labelled)
 
 
+def code_candidates(text: str | Column) -> Column:
+    """Every code-like phrase of the text, upper-cased, from left to right."""
+    return F.regexp_extract_all(F.upper(text), F.lit(CANDIDATE_CODE_PATTERN), F.lit(0))
+
+
+def named_courses(questions: DataFrame, catalogue: DataFrame, *keys: str) -> DataFrame:
+    """``keys, course_code``: every catalogued course that a question names, once per question. Also for streams."""
+    codes = F.array_distinct(F.transform(code_candidates("query"), remove_ws))
+    named = questions.select(*keys, F.explode(codes).alias("course_code"))
+    return join_spread(named, catalogue.select("course_code"), "course_code", keys[0], "inner")
+
+
 def resolve_course_codes(questions: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The first code-like phrase of each question that is a catalogued course, else NULL.
 
     Candidates are exploded with their position and joined to the catalogue; the earliest
     known candidate wins. A question without candidates keeps one row.
     """
-    found = F.regexp_extract_all(F.upper("query"), F.lit(CANDIDATE_CODE_PATTERN), F.lit(0))
-    candidates = (questions.select("query_id", F.posexplode_outer(found).alias("pos", "cand"))
+    candidates = (questions.select("query_id", F.posexplode_outer(code_candidates("query")).alias("pos", "cand"))
                   .select("query_id", "pos", remove_ws("cand").alias("course_code")))
     known = join_spread(candidates, catalogue.select("course_code", F.col("course_code").alias("known")),
                         "course_code", "query_id")

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradelens.operators.grades import course_catalogue
 from gradelens.sources.tables import (
     COURSE_REVIEWS,
     GRADE_SHEETS,
     QUESTIONS,
     REVIEW_SCHEMA,
     load_table,
+    materialize,
     new_output_dir,
     table_path,
 )
@@ -57,4 +59,13 @@ def upsert_course_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.stored_course_stats(spark, f"{base}/stats")
 
 
-__all__ = ["REVIEW_SCHEMA", "ingest_reviews_stream", "label_question_stream", "upsert_course_stats"]
+def course_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the table's question files into the demand per course and week."""
+    base = new_output_dir(spark, "demand_stream")
+    source, only = _delivered(spark, data_dir, QUESTIONS)
+    catalogue = materialize(course_catalogue(load_table(spark, data_dir, GRADE_SHEETS)))
+    J.course_demand_stream(spark, source, catalogue, f"{base}/demand", f"{base}/checkpoint", only)
+    return J.stored_course_demand(spark, f"{base}/demand")
+
+
+__all__ = ["REVIEW_SCHEMA", "ingest_reviews_stream", "course_demand_stream", "label_question_stream", "upsert_course_stats"]

@@ -12,6 +12,8 @@ keeps its exactly-once guarantees in a checkpoint folder:
   state, after dropping sheet ids already applied. Each batch's changed pairs are
   appended under their batch number; a replayed batch appends identical rows, and
   the stored table is the newest row of each pair.
+- ``course_demand_stream``: questions per course, week and session kept in the same way, so
+  late questions count in the week they were asked and repeated ones add nothing.
 
 On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
 provider so large id sets live on executor disk rather than in memory.
@@ -19,12 +21,12 @@ provider so large id sets live on executor disk rather than in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradelens.operators.grades import with_gpa
-from gradelens.operators.questions import label_questions
+from gradelens.operators.questions import label_questions, named_courses
 from gradelens.operators.reviews import clean_reviews
 from gradelens.sources.tables import GRADE_SHEET_SCHEMA, QUESTION_SCHEMA, REVIEW_SCHEMA
 
@@ -74,10 +76,10 @@ def label_question_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
     return _run(writer, available_now)
 
 
-def _write_changed_pairs(stats_dir: str):
+def _write_changed_rows(stats_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # A batch replayed after a restart appends the same rows under the same batch
-        # number; readers take one row per pair from the newest batch, so copies agree.
+        # number; readers take one row per key from the newest batch, so copies agree.
         (batch.withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy("batch").parquet(stats_dir))
     return write
@@ -94,11 +96,36 @@ def upsert_course_stats(spark: SparkSession, source_dir: str, stats_dir: str, ch
                      F.coalesce("prof_name", F.lit("")).alias("prof_name"))
             .agg(F.sum("gpa_h").alias("sum_h"), F.count("gpa_h").alias("n_gpa"),
                  F.count(F.lit(1)).alias("samples")))
-    writer = (sums.writeStream.outputMode("update").foreachBatch(_write_changed_pairs(stats_dir))
+    writer = (sums.writeStream.outputMode("update").foreachBatch(_write_changed_rows(stats_dir))
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now)
 
 
+def week_of(time: Column) -> Column:
+    """The Monday, in UTC, of the week of a timestamp."""
+    day = F.floor(F.unix_micros(time) / 86_400_000_000)
+    return F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))
+
+
+def course_demand_stream(spark: SparkSession, source_dir: str, catalogue: DataFrame, demand_dir: str, checkpoint_dir: str,
+                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                         available_now: bool = True):
+    """Merge newly logged questions into the stored demand per course, week and session."""
+    asked = file_stream(spark, source_dir, QUESTION_SCHEMA, file_glob, max_files_per_trigger).dropDuplicates(["query_id"])
+    named = named_courses(asked.withColumn("week", week_of(F.col("asked_at"))), catalogue, "query_id", "week", "session_id")
+    counts = named.groupBy("course_code", "week", "session_id").agg(F.count(F.lit(1)).alias("questions"))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(_write_changed_rows(demand_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    return _run(writer, available_now)
+
+
+def stored_course_demand(spark: SparkSession, demand_dir: str) -> DataFrame:
+    """The current demand: questions and sessions per course and week."""
+    log = spark.read.schema("course_code string, week date, session_id string, questions long, batch long").parquet(demand_dir)
+    sessions = log.groupBy("course_code", "week", "session_id").agg(F.max_by("questions", "batch").alias("questions"))
+    return sessions.groupBy("course_code", "week").agg(F.sum("questions").alias("questions"), F.count(F.lit(1)).alias("sessions"))
+
+
 def stored_course_stats(spark: SparkSession, stats_dir: str) -> DataFrame:
     """The current stats table: the newest stored row of each (course_code, prof_name)."""
     log = spark.read.schema(STATS_LOG_SCHEMA).parquet(stats_dir)
