@@ -9,9 +9,9 @@ keeps its exactly-once guarantees in a checkpoint folder:
   once.
 - ``label_question_stream``: question intents appended once per query id.
 - ``upsert_course_stats``: per (course, professor) sums kept in streaming aggregation
-  state, after dropping sheet ids already applied. Each batch's changed pairs are
-  appended under their batch number; a replayed batch appends identical rows, and
-  the stored table is the newest row of each pair.
+  state, after dropping sheet ids already applied. Each batch appends its changed pairs to a
+  log; a replayed batch appends identical rows, and the stored table is the newest row of each
+  pair. From time to time all newest rows are written together, and reading starts there.
 - ``course_demand_stream``: questions per course, week and session kept in the same way, so
   late questions count in the week they were asked and repeated ones add nothing.
 
@@ -21,6 +21,9 @@ provider so large id sets live on executor disk rather than in memory.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,10 +33,9 @@ from gradelens.operators.questions import label_questions, named_courses
 from gradelens.operators.reviews import clean_reviews
 from gradelens.sources.tables import GRADE_SHEET_SCHEMA, QUESTION_SCHEMA, REVIEW_SCHEMA
 
-STATS_LOG_SCHEMA = T.StructType([
-    T.StructField("course_code", T.StringType()), T.StructField("prof_name", T.StringType()),
-    T.StructField("sum_h", T.LongType()), T.StructField("n_gpa", T.LongType()),
-    T.StructField("samples", T.LongType()), T.StructField("batch", T.LongType())])
+#: Keys and values of the logs that keep streamed aggregates.
+STATS_KEYS, STATS_VALUES = {"course_code": "string", "prof_name": "string"}, "sum_h long, n_gpa long, samples long"
+DEMAND_KEYS, DEMAND_VALUES = {"course_code": "string", "week": "date", "session_id": "string"}, "questions long"
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file_glob: str | None = None,
@@ -76,18 +78,32 @@ def label_question_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
     return _run(writer, available_now)
 
 
-def _write_changed_rows(stats_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A batch replayed after a restart appends the same rows under the same batch
-        # number; readers take one row per key from the newest batch, so copies agree.
-        (batch.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("append").partitionBy("batch").parquet(stats_dir))
+def _logged(spark: SparkSession, log_dir: str, keys: dict[str, str], values: str) -> DataFrame:
+    """The newest row of each key in a log of changed rows."""
+    kinds = ", ".join(f"{name} {kind}" for name, kind in keys.items())
+    log = spark.read.schema(f"{kinds}, {values}, whole boolean, written long").parquet(log_dir)
+    start = log.where("whole").agg(F.max("written")).first()[0] or 0
+    names = [c for c in log.columns if c not in (*keys, "whole", "written")]
+    recent = log.where((F.col("written") > start) | (F.col("whole") & (F.col("written") == start)))
+    return recent.groupBy(*keys).agg(F.max_by(F.struct(*names), "written").alias("v")).select(*keys, "v.*")
+
+
+def _log_changes(log_dir: str, keys: dict[str, str], values: str, whole_every: int) -> Callable[[DataFrame, int], None]:
+    """Appends each batch to the log by the time it is written, so later rows win even after a new checkpoint."""
+    def append(rows: DataFrame, whole: bool) -> None:
+        (rows.withColumns({"whole": F.lit(whole), "written": F.lit(time.time_ns() // 1000)})
+         .write.mode("append").partitionBy("whole", "written").parquet(log_dir))
+
+    def write(batch: DataFrame, number: int) -> None:
+        append(batch, False)
+        if number % whole_every == whole_every - 1:
+            append(_logged(batch.sparkSession, log_dir, keys, values), True)
     return write
 
 
 def upsert_course_stats(spark: SparkSession, source_dir: str, stats_dir: str, checkpoint_dir: str,
                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                        available_now: bool = True):
+                        available_now: bool = True, whole_every: int = 100):
     """Merge newly delivered grade sheets into the stored per-pair statistics."""
     sheets = file_stream(spark, source_dir, GRADE_SHEET_SCHEMA, file_glob, max_files_per_trigger)
     fresh = sheets.dropDuplicates(["id"])
@@ -96,7 +112,8 @@ def upsert_course_stats(spark: SparkSession, source_dir: str, stats_dir: str, ch
                      F.coalesce("prof_name", F.lit("")).alias("prof_name"))
             .agg(F.sum("gpa_h").alias("sum_h"), F.count("gpa_h").alias("n_gpa"),
                  F.count(F.lit(1)).alias("samples")))
-    writer = (sums.writeStream.outputMode("update").foreachBatch(_write_changed_rows(stats_dir))
+    writer = (sums.writeStream.outputMode("update").foreachBatch(
+        _log_changes(stats_dir, STATS_KEYS, STATS_VALUES, whole_every))
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now)
 
@@ -109,28 +126,24 @@ def week_of(time: Column) -> Column:
 
 def course_demand_stream(spark: SparkSession, source_dir: str, catalogue: DataFrame, demand_dir: str, checkpoint_dir: str,
                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                         available_now: bool = True):
+                         available_now: bool = True, whole_every: int = 100):
     """Merge newly logged questions into the stored demand per course, week and session."""
     asked = file_stream(spark, source_dir, QUESTION_SCHEMA, file_glob, max_files_per_trigger).dropDuplicates(["query_id"])
     named = named_courses(asked.withColumn("week", week_of(F.col("asked_at"))), catalogue, "query_id", "week", "session_id")
     counts = named.groupBy("course_code", "week", "session_id").agg(F.count(F.lit(1)).alias("questions"))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_write_changed_rows(demand_dir))
+    writer = (counts.writeStream.outputMode("update").foreachBatch(
+        _log_changes(demand_dir, DEMAND_KEYS, DEMAND_VALUES, whole_every))
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now)
 
 
 def stored_course_demand(spark: SparkSession, demand_dir: str) -> DataFrame:
     """The current demand: questions and sessions per course and week."""
-    log = spark.read.schema("course_code string, week date, session_id string, questions long, batch long").parquet(demand_dir)
-    sessions = log.groupBy("course_code", "week", "session_id").agg(F.max_by("questions", "batch").alias("questions"))
+    sessions = _logged(spark, demand_dir, DEMAND_KEYS, DEMAND_VALUES)
     return sessions.groupBy("course_code", "week").agg(F.sum("questions").alias("questions"), F.count(F.lit(1)).alias("sessions"))
 
 
 def stored_course_stats(spark: SparkSession, stats_dir: str) -> DataFrame:
     """The current stats table: the newest stored row of each (course_code, prof_name)."""
-    log = spark.read.schema(STATS_LOG_SCHEMA).parquet(stats_dir)
-    newest = F.max_by(F.struct("sum_h", "n_gpa", "samples"), "batch")
-    return (log.groupBy("course_code", "prof_name").agg(newest.alias("s"))
-            .select("course_code", "prof_name",
-                    (F.col("s.sum_h") / (F.col("s.n_gpa") * 100)).alias("avg_grade"),
-                    F.col("s.samples").alias("samples")))
+    return (_logged(spark, stats_dir, STATS_KEYS, STATS_VALUES)
+            .select("course_code", "prof_name", (F.col("sum_h") / (F.col("n_gpa") * 100)).alias("avg_grade"), "samples"))

@@ -62,3 +62,16 @@ def test_stats_upsert_equals_batch_stats(spark):
     got = sorted(tuple(r) for r in J.stored_course_stats(spark, stats).collect())
     want = sorted(tuple(r) for r in G.course_stats(sheets_df(spark)).collect())
     assert got == want
+
+
+def test_stats_are_kept_whole_and_survive_a_new_checkpoint(spark):
+    base, src = run_dirs()
+    stats = os.path.join(base, "stats")
+    for k in range(4):
+        deliver(sheets_df(spark, SHEETS[k : k + 2]), src, f"b{k}")
+    J.upsert_course_stats(spark, src + "/*", stats, f"{base}/c1", max_files_per_trigger=1, whole_every=3)
+    deliver(sheets_df(spark, SHEETS[5:]), src, "b5")
+    J.upsert_course_stats(spark, src + "/*", stats, f"{base}/c2", max_files_per_trigger=2, whole_every=3)
+    want = sorted(tuple(r) for r in G.course_stats(sheets_df(spark)).collect())
+    assert sorted(tuple(r) for r in J.stored_course_stats(spark, stats).collect()) == want
+    assert len(os.listdir(f"{stats}/whole=true")) >= 2
