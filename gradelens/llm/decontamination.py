@@ -242,7 +242,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, edits: float = 0.1, reca
 
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.string()]
     near = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text").mapInArrow(
-        windows, "doc_id long, text_hash long, keys array<long>, part string").withColumn("key", F.explode("keys")).drop("keys")
+        windows, "doc_id long, text_hash long, keys array<long>, part string")
+    # Dealt anew, as some parts of the corpus hold most copies; reading and comparing then never share an executor's memory.
+    near = near.repartition("doc_id", "text_hash").withColumn("key", F.explode("keys")).drop("keys")
     one_side = keyed.select("item_id", "item", F.explode("full").alias("key"))
     pairs = near.join(F.broadcast(one_side) if total <= SMALL_BENCHMARK else one_side, "key")
     return (pairs.select("doc_id", "text_hash", "item_id", "item", "part").mapInArrow(
