@@ -74,6 +74,17 @@ def test_edit_distance_equals_the_textbook_recursion():
         assert decontamination.edit_distance_within(a, b) == min(row)
 
 
+def test_shared_substrings_never_hide_a_close_text():
+    rng, close = random.Random(7), 0
+    for k in range(300):
+        item = words(k, 12)
+        text = f"{words(k + 900, 5)} {decontamination._edited(item, rng.random() * 0.2, rng)} {words(k + 950, 5)}"
+        found, most = decontamination.edit_distance_within(item, text), int(len(item) * 0.1)
+        assert decontamination.distance_up_to(item, text, most) == (found if found <= most else None)
+        close += found <= most
+    assert 50 < close < 250
+
+
 def test_edited_benchmark_items_are_found_and_clean_text_is_not(spark):
     rng = random.Random(9)
     items = [(k, words(100 + k, 40)) for k in range(40)] + [(90, None), (91, ""), (92, "the")]
