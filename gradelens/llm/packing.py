@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -24,7 +23,9 @@ from gradelens.llm.common import STEP_CHARS, groups_by_size, held, stored, whole
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Words whose ids a worker remembers, in two halves; the half that was not used lately makes room.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_400_000
+#: A sign that stands between words which are encoded together, and how many are.
+_MARK, _ROW_WORDS = "\x01", 500
 
 
 class WordTokenizer:
@@ -38,6 +39,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_str(definition).encode_batch_fast
+        (mark,) = self.encode([_MARK], add_special_tokens=False)
+        self.mark = mark.ids[0] if len(mark.ids) == 1 else None
         self.known: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
@@ -50,12 +53,26 @@ class WordTokenizer:
         new = [w for w in words if w not in self.known]
         self.known |= {w: self.older[w] for w in new if w in self.older}
         new = [w for w in new if w not in self.older]
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, found in zip(some, self.encode(some, add_special_tokens=False), strict=True):
-                self.known[word] = array("I", found.ids).tobytes()
+        self.known.update(zip(new, self._ids(new), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _ids(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word. Words are encoded in rows with a mark between them, which is faster than one by one."""
+        if self.mark is None or any(_MARK in w for w in words):
+            for at in range(0, len(words), 10_000):
+                for found in self.encode(words[at : at + 10_000], add_special_tokens=False):
+                    yield np.array(found.ids, "<u4").tobytes()
+            return
+        rows = [f" {_MARK} ".join(words[at : at + _ROW_WORDS]) for at in range(0, len(words), _ROW_WORDS)]
+        for at in range(0, len(rows), 20):
+            for found in self.encode(rows[at : at + 20], add_special_tokens=False):
+                ids = np.array(found.ids, "<u4")
+                data, start = ids.tobytes(), 0
+                for end in (4 * np.flatnonzero(ids == self.mark)).tolist():
+                    yield data[start:end]
+                    start = end + 4
+                yield data[start:]
+
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
                      with_ids: bool = False) -> DataFrame:
