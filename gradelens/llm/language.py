@@ -24,6 +24,8 @@ from gradelens.llm.common import groups_by_size, let_go
 
 UNKNOWN = "und"
 SCHEMA = "doc_id long, lang_pred string, score double"
+#: Characters that make up the model of one language.
+MODEL_CHARS = 40_000
 _SEGMENT = 256
 _PAD, _BLANK, _OTHER = 0, 1, 2
 
@@ -80,7 +82,7 @@ class LanguageModel:
             at += n * _SEGMENT
         state = np.repeat(self.roots[:, None] * 2, len(codes), axis=1)
         phrases = np.zeros(state.shape, np.int32)
-        for column in np.ascontiguousarray(codes.T).astype(np.int32):
+        for column in np.ascontiguousarray(codes.T).astype(self.table.dtype):
             state = self.table.take((state >> 1) + column)
             phrases += state & 1
         first = np.cumsum([0, *lanes[:-1]])
@@ -96,7 +98,7 @@ def _shares(texts: list[str], chars: int) -> str:
     return "\n".join(parts)
 
 
-def train(labelled: dict[str, list[str]], chars: int = 40_000, alphabet: int = 100) -> LanguageModel:
+def train(labelled: dict[str, list[str]], chars: int = MODEL_CHARS, alphabet: int = 100) -> LanguageModel:
     """Build the model from texts by language, using ``chars`` characters of each list, spread over its texts.
 
     The ``alphabet`` most frequent letters are told apart; all others count as one.
@@ -114,7 +116,8 @@ def train(labelled: dict[str, list[str]], chars: int = 40_000, alphabet: int = 1
         if len(c.upper()) == 1:
             classes[ord(c.upper())] = i + 3
     width, tables, roots = len(letters) + 3, [], []
-    base = 0
+    base, most = 0, 4 * width * sum(2 * len(t) + 1 for t in texts.values())  # an automaton has at most two states a character
+    whole = np.int32 if most < 2**31 else np.int64
     for text in texts.values():
         steps = suffix_automaton(classes[[ord(c) for c in text]].tolist())
         table = np.full((len(steps), width), -1, np.int64)
@@ -124,21 +127,24 @@ def train(labelled: dict[str, list[str]], chars: int = 40_000, alphabet: int = 1
         ended = table < 0
         table = np.where(ended, restart, table)
         table[:, _PAD], ended[:, _PAD] = np.arange(len(steps)), False
-        tables.append(((table * width + base) * 2 + ended).astype(np.int32))
+        tables.append(((table * width + base) * 2 + ended).astype(whole))
         roots.append(base)
         base += table.size
     weights = np.array([math.log2(max(2, len(t))) for t in texts.values()])
-    return LanguageModel(list(texts), np.concatenate([t.ravel() for t in tables] or [np.zeros(0, np.int32)]),
-                         np.array(roots, np.int32), weights, classes, width)
+    return LanguageModel(list(texts), np.concatenate([t.ravel() for t in tables] or [np.zeros(0, whole)]),
+                         np.array(roots, whole), weights, classes, width)
 
 
-def labelled_sample(docs: DataFrame, learn: Column, per_language: int = 40) -> dict[str, list[str]]:
-    """``per_language`` whole texts of each language, picked by hash among the rows that ``learn`` allows."""
+def labelled_sample(docs: DataFrame, learn: Column, per_language: int = 40, chars: int = MODEL_CHARS) -> dict[str, list[str]]:
+    """``per_language`` texts of each language, picked by hash among the rows that ``learn`` allows.
+
+    Longer texts are cut to ``chars`` characters, all that a model of a language can take of one.
+    """
     known = docs.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h", "doc_id"))
     picked = (known.select("lang", "doc_id", F.xxhash64("doc_id").alias("h")).withColumn("n", rank)
               .where(F.col("n") <= per_language).select("lang", "doc_id").distinct())
-    rows = (known.select("lang", "doc_id", "text").join(F.broadcast(picked), ["lang", "doc_id"])
+    rows = (known.select("lang", "doc_id", F.substring("text", 1, chars).alias("text")).join(F.broadcast(picked), ["lang", "doc_id"])
             .orderBy("lang", "doc_id", "text").collect())
     out: dict[str, list[str]] = {}
     for row in rows:
