@@ -23,7 +23,7 @@ from gradelens.llm.tagger import Tagger, char_classes
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 96, 48
 #: Documents with personal data that the tagger learns from.
-MOST_DOCUMENTS = 400
+MOST_DOCUMENTS, MOST_CHARS = 400, 100_000
 _HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -127,10 +127,11 @@ def training_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame) -> Tagger:
-    """Learn from up to ``MOST_DOCUMENTS`` documents that hold plain forms, picked by hash."""
-    some = docs.where(F.col("text").rlike(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9]{12}")).select("doc_id", F.xxhash64("text").alias("h"))
+    """Learn from up to ``MOST_DOCUMENTS`` documents with plain forms in their first ``MOST_CHARS`` characters, picked by hash."""
+    start = F.substring("text", 1, MOST_CHARS)
+    some = docs.where(start.rlike(r"@[A-Za-z0-9-]+\.|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9]{12}")).select("doc_id", F.xxhash64("text").alias("h"))
     ids = some.orderBy("h", "doc_id").limit(MOST_DOCUMENTS).distinct()
-    rows = docs.select("doc_id", F.xxhash64("text").alias("h"), "text").join(F.broadcast(ids), ["doc_id", "h"])
+    rows = docs.select("doc_id", F.xxhash64("text").alias("h"), start.alias("text")).join(F.broadcast(ids), ["doc_id", "h"])
     return Tagger(2 * len(KINDS) + 1).fit(*training_windows([r.text for r in rows.orderBy("h", "doc_id").collect()]))
 
 
