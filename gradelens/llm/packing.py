@@ -9,13 +9,17 @@ plan says which ranks of each length go where; ranking and placing run in tasks
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,19 +30,26 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 CACHED_WORDS = 1_400_000
 #: A sign that stands between words which are encoded together, and how many are.
 _MARK, _ROW_WORDS = "\x01", 500
+#: Latin letters and the ASCII signs after them. An apostrophe is none of these, as it may belong to letters.
+_LETTERS_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]*)([!-&(-/:-@\[-`{-~]*)")
+#: The end of a pattern that puts letters, digits and other signs in separate tokens.
+_KINDS_APART = r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class WordTokenizer:
     """Encodes texts word by word, remembering the ids of words seen before.
 
     Only for tokenizers whose tokens never cross a blank and ignore it, so that a text's
-    ids are those of its words in order.
+    ids are those of its words in order. Where case and the signs after a word don't change its
+    letters' ids either, letters and signs are encoded apart, each once.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_str(definition).encode_batch_fast
+        tokenizer = Tokenizer.from_str(definition)
+        self.encode, self.tokenize = tokenizer.encode_batch_fast, tokenizer.model.tokenize
+        self.kinds_apart = _ignores_case_and_parts_kinds(definition)
         (mark,) = self.encode([_MARK], add_special_tokens=False)
         self.mark = mark.ids[0] if len(mark.ids) == 1 else None
         self.known: dict[str, bytes] = {"": b""}
@@ -46,15 +57,40 @@ class WordTokenizer:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*split)
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_WORDS // 2:
             self.known, self.older = {"": b""}, self.known
+        new = self._unknown(words)
+        if self.kinds_apart:  # many words differ only in case or in the signs after them
+            parts = {w: (found[1].lower(), found[2]) for w in new if (found := _LETTERS_SIGNS.fullmatch(w))}
+            self._learn(self._unknown(set().union(*parts.values())))
+            self.known |= {w: self.known[letters] + self.known[signs] for w, (letters, signs) in parts.items()}
+            new = [w for w in new if w not in parts]
+        self._learn(new)
+        found = [self.known[w] for w in words]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<u4")))
+        placed = ids.take(coded.indices)
+        bounds = 4 * np.asarray(placed.offsets)[np.asarray(split.offsets)]
+        data = np.asarray(placed.values).tobytes()
+        return [data[start:end] for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+
+    def _unknown(self, words: Iterable[str]) -> list[str]:
+        """The words that were not seen lately; those in the older half move to the newer one."""
         new = [w for w in words if w not in self.known]
         self.known |= {w: self.older[w] for w in new if w in self.older}
-        new = [w for w in new if w not in self.older]
-        self.known.update(zip(new, self._ids(new), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [w for w in new if w not in self.older]
+
+    def _learn(self, words: list[str]) -> None:
+        if self.kinds_apart:  # the model takes one token's lower-case ASCII text as it is
+            plain = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
+            for word in plain:
+                ids = [token.id for token in self.tokenize(word)]
+                self.known[word] = pack_ids(f"<{len(ids)}I", *ids)
+            words = [w for w in words if w not in self.known]
+        self.known.update(zip(words, self._ids(words), strict=True))
 
     def _ids(self, words: list[str]) -> Iterator[bytes]:
         """The ids of each word. Words are encoded in rows with a mark between them, which is faster than one by one."""
@@ -74,6 +110,16 @@ class WordTokenizer:
                 yield data[start:]
 
 
+def _ignores_case_and_parts_kinds(definition: str) -> bool:
+    """Whether case changes no ids, and letters never share a token with other signs, by the tokenizer's definition."""
+    rules = json.loads(definition)
+    steps = lambda name, inner: (rules.get(name) or {}).get(inner) or [rules.get(name) or {}]
+    patterns = [(step.get("pattern") or {}).get("Regex", "") for step in steps("pre_tokenizer", "pretokenizers")]
+    return (rules["model"]["type"] == "BPE" and patterns[0].endswith(_KINDS_APART)
+            and [step.get("type") for step in steps("pre_tokenizer", "pretokenizers")] == ["Split", "ByteLevel"]
+            and any(step.get("type") == "Lowercase" for step in steps("normalizer", "normalizers")))
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
                      with_ids: bool = False) -> DataFrame:
     """Every document's ids, followed by ``end_id``, in pieces of at most ``capacity``.

@@ -190,3 +190,18 @@ def test_rewritten_addresses_are_found_in_prose_without_digits(spark):
     found = personal_data.find(table(spark, docs), personal_data.train(table(spark, plain))).collect()
     right = [any(docs[r.doc_id][1][s.start : s.end] == hidden[r.doc_id % 2] for s in r.added) for r in found]
     assert sum(right) >= 36
+
+
+def test_words_that_differ_in_case_or_signs_are_encoded_once(tokenizer):
+    from tokenizers import Tokenizer
+
+    definition = open(tokenizer, encoding="utf-8").read()
+    words, library = packing.WordTokenizer(definition), Tokenizer.from_str(definition)
+    # Made-up texts with contractions, special strings, combining marks and letters whose case is unusual.
+    texts = ["Don't STOP. it's, I'LL!! x_y a&&& Éa,. İstanbul. ΣΑΣ, ŉa. ǅ. ẞ.", "a<|endoftext|>b <|ENDOFTEXT|> e.́ é. ×÷. '. A'S. 12a. _",
+             "", " ", "\n\n", "a\tb  c d.", "(a) ŁÓDŹ! 漢字. слово, СЛОВО."]
+    for text, ids in zip(texts, words(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    words(["quibble $$$"])
+    words._ids, words.tokenize = lambda new: iter(()), None  # fails if anything is left to encode
+    assert words(["Quibble$$$"]) == words(["QUIBBLE$$$"]) == words(["quibble $$$"])
